@@ -24,8 +24,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +39,10 @@ from diskledger.sources.schemas import ALREADY_EXISTS, BAD_PARAMS, ERROR, NOT_EX
 
 CHUNK_ROWS = 250_000
 
+# The fold runs in Python workers; ship this module's code with the task so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _FOLD_OUT = T.StructType(
     [
         T.StructField("seq", T.LongType()),
