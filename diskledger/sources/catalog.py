@@ -211,7 +211,7 @@ def clear_catalog_tables(spark: SparkSession, database: str) -> DataFrame:
 
 
 def _object_exists(spark: SparkSession, database: str, name: str) -> bool:
-    return spark.catalog.databaseExists(database) and spark.catalog.tableExists(name, database)
+    return spark.catalog.databaseExists(database) and spark.catalog.tableExists(f"`{database}`.`{name}`")
 
 
 def catalog_objects(spark: SparkSession, database: str) -> DataFrame:
