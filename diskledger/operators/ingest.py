@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diskledger.functions.rules import RULES_BY_COLUMN, all_of, any_of, fits_int32, one_row_per_seq, rule_holds
-from diskledger.sources.catalog import Catalog
+from diskledger.sources.catalog import Catalog, materialize
 from diskledger.sources.schemas import ALREADY_EXISTS, BAD_PARAMS, CATALOG_SCHEMAS, ERROR, OK
 
 
@@ -159,7 +159,7 @@ def ingest_disk_file_pairs(
     -> ALREADY_EXISTS; invalid file -> ERROR; file stored or added earlier ->
     ALREADY_EXISTS; else OK. The file is not placed on the disk.
     """
-    checkpoint = checkpoint or (lambda df: df.checkpoint())
+    checkpoint = checkpoint or (lambda df: materialize(df, "pair-matching"))
     req = (
         one_row_per_seq(requests)
         .withColumn("d", F.col("disk.disk_id"))

@@ -16,14 +16,14 @@ Plan:
    of every disk at once (``groupBy(disk, chunk).applyInPandas``), starting
    from the free space and link states left by round r-1. No task ever holds
    more than one bounded chunk, and a crowded disk is spread over rounds
-   instead of one unbounded group. Each round's state is checkpointed.
+   instead of one unbounded group. Live requests are written once,
+   partitioned by round; each round's fold output is written once, and the
+   next round reads its starting free space and link states from it.
 3. New placements and balances are derived from the folded outcomes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import sys
 
 import numpy as np
@@ -34,10 +34,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from diskledger.functions.rules import fits_int32, one_row_per_seq
-from diskledger.sources.catalog import Catalog
+from diskledger.sources.catalog import Catalog, materialize
 from diskledger.sources.schemas import ALREADY_EXISTS, BAD_PARAMS, ERROR, NOT_EXISTS, OK
 
-CHUNK_ROWS = 250_000
+CHUNK_ROWS = 1_000_000
 
 # The fold runs in Python workers; ship this module's code with the task so
 # executors need not have the package installed.
@@ -137,7 +137,6 @@ def _chunked(live: DataFrame, chunk_rows: int) -> DataFrame:
 def apply_placement_log(
     c: Catalog,
     requests: DataFrame,
-    checkpoint: Callable[[DataFrame], DataFrame] | None = None,
     chunk_rows: int = CHUNK_ROWS,
 ) -> tuple[Catalog, DataFrame]:
     """Apply place and unplace requests in seq order.
@@ -145,7 +144,6 @@ def apply_placement_log(
     Returns the new catalog and one row per distinct seq with the request's
     columns, ``status`` and ``effective`` (the request changed its disk).
     """
-    checkpoint = checkpoint or (lambda df: df.checkpoint())
     req = one_row_per_seq(requests)
     is_place = F.col("action") == "place"
     ids_ok = F.col("file_id").isNotNull() & F.col("disk_id").isNotNull()
@@ -155,7 +153,7 @@ def apply_placement_log(
     # One row per stored link, even if the stored table repeats one.
     stored = c.file_placements.select("file_id", "disk_id").dropDuplicates().withColumn("placed0", F.lit(True))
 
-    classified = (
+    classified = materialize(
         req.join(files, "file_id", "left")
         .join(disks.select("disk_id", F.lit(True).alias("_disk")), "disk_id", "left")
         .withColumn("_exists", F.col("stored_size").isNotNull() & F.col("_disk").isNotNull())
@@ -164,60 +162,77 @@ def apply_placement_log(
             F.when(is_place & ~(ids_ok & in_range), F.lit(ERROR))
             .when(is_place & ~F.col("_exists"), F.lit(NOT_EXISTS))
             .when(~is_place & ~(ids_ok & F.col("_exists")), F.lit(OK)),
-        )
+        ),
+        "placement-classified",
     )
-    classified = checkpoint(classified)
     static = classified.filter(F.col("_static").isNotNull()).select(
         *req.columns, F.col("_static").alias("status"), F.lit(False).alias("effective")
     )
     live = classified.filter(F.col("_static").isNull()).select(
         "seq", "disk_id", "file_id", is_place.alias("is_place"), "size", "stored_size"
     )
-    live = checkpoint(_chunked(live, chunk_rows))
+    # Written once, partitioned by round, so each round reads only its own rows.
+    live = materialize(_chunked(live, chunk_rows), "placement-live", partition_by=["ordinal"])
 
-    free = disks
-    links = stored.limit(0)  # link states changed by earlier rounds
-    folded_parts: list[DataFrame] = []
     rounds = live.agg(F.max("ordinal")).first()[0]
+    outs: list[DataFrame] = []
     for r in range(0 if rounds is None else int(rounds) + 1):
-        current_links = links.unionByName(stored.join(links, ["file_id", "disk_id"], "left_anti"))
-        batch = (
-            live.filter(F.col("ordinal") == r)
-            .join(free, "disk_id")
-            .join(current_links, ["file_id", "disk_id"], "left")
+        batch = live.filter(F.col("ordinal") == r).drop("ordinal")
+        if not outs:
+            free = disks
+            links = stored
+        else:
+            # A disk in round r was in round r-1 (rounds are dense per disk);
+            # its free space is what its last request there left.
+            last_disk = Window.partitionBy("disk_id").orderBy(F.col("seq").desc())
+            free = (
+                outs[-1].withColumn("_rn", F.row_number().over(last_disk)).filter(F.col("_rn") == 1)
+                .select("disk_id", F.col("free_after").alias("free0"))
+            )
+            # A pair's state is the one its latest earlier request left, else the stored one.
+            earlier = _union(outs).join(batch.select("file_id", "disk_id").distinct(), ["file_id", "disk_id"], "left_semi")
+            last_pair = Window.partitionBy("file_id", "disk_id").orderBy(F.col("seq").desc())
+            touched = (
+                earlier.withColumn("_rn", F.row_number().over(last_pair)).filter(F.col("_rn") == 1)
+                .select("file_id", "disk_id", F.col("placed_after").alias("_touched"))
+            )
+            links = (
+                batch.select("file_id", "disk_id").distinct()
+                .join(touched, ["file_id", "disk_id"], "left")
+                .join(stored, ["file_id", "disk_id"], "left")
+                .select("file_id", "disk_id", F.coalesce("_touched", "placed0", F.lit(False)).alias("placed0"))
+            )
+        folded = (
+            batch.join(free, "disk_id")
+            .join(links, ["file_id", "disk_id"], "left")
             .withColumn("placed0", F.coalesce("placed0", F.lit(False)))
+            .groupBy("disk_id")
+            .applyInPandas(fold_disk_chunk, _FOLD_OUT)
         )
-        out = checkpoint(
-            batch.groupBy("disk_id").applyInPandas(fold_disk_chunk, _FOLD_OUT)
-        )
-        folded_parts.append(out)
-        last = Window.partitionBy("disk_id").orderBy(F.col("seq").desc())
-        end_free = (
-            out.withColumn("_rn", F.row_number().over(last)).filter(F.col("_rn") == 1)
-            .select("disk_id", F.col("free_after").alias("free0"))
-        )
-        free = checkpoint(free.join(end_free.select("disk_id"), "disk_id", "left_anti").unionByName(end_free))
-        last_pair = Window.partitionBy("file_id", "disk_id").orderBy(F.col("seq").desc())
-        end_links = (
-            out.withColumn("_rn", F.row_number().over(last_pair)).filter(F.col("_rn") == 1)
-            .select("file_id", "disk_id", F.col("placed_after").alias("placed0"))
-        )
-        links = checkpoint(
-            links.join(end_links.select("file_id", "disk_id"), ["file_id", "disk_id"], "left_anti").unionByName(end_links)
-        )
+        outs.append(materialize(folded, "placement-round"))
 
-    fold_rows = None
-    for p in folded_parts:
-        fold_rows = p if fold_rows is None else fold_rows.unionByName(p)
-    if fold_rows is None:
-        dynamic = static.limit(0)
-    else:
-        dynamic = req.join(fold_rows.select("seq", "status", "effective"), "seq").select(*static.columns)
+    if not outs:
+        applied = static
+        return c, applied
+    fold_rows = _union(outs)
+    dynamic = req.join(fold_rows.select("seq", "status", "effective"), "seq").select(*static.columns)
     applied = static.unionByName(dynamic)
 
-    new_links = stored.join(links, ["file_id", "disk_id"], "left_anti").unionByName(links).filter("placed0")
+    last_disk = Window.partitionBy("disk_id").orderBy(F.col("seq").desc())
+    end_free = (
+        fold_rows.withColumn("_rn", F.row_number().over(last_disk)).filter(F.col("_rn") == 1)
+        .select("disk_id", F.col("free_after").alias("_free"))
+    )
+    last_pair = Window.partitionBy("file_id", "disk_id").orderBy(F.col("seq").desc())
+    end_links = (
+        fold_rows.withColumn("_rn", F.row_number().over(last_pair)).filter(F.col("_rn") == 1)
+        .select("file_id", "disk_id", F.col("placed_after").alias("placed0"))
+    )
+    new_links = (
+        stored.join(end_links, ["file_id", "disk_id"], "left_anti").unionByName(end_links).filter("placed0")
+    )
     new_disks = (
-        c.disks.join(free.withColumnRenamed("free0", "_free"), "disk_id", "left")
+        c.disks.join(end_free, "disk_id", "left")
         .withColumn("free_space", F.coalesce("_free", "free_space"))
         .select(*c.disks.columns)
     )
@@ -225,6 +240,13 @@ def apply_placement_log(
     return new, applied
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def place_files(c: Catalog, requests: DataFrame, **kw) -> tuple[Catalog, DataFrame]:
     """Place requests only, each seeing the free space left by earlier ones."""
     return apply_placement_log(c, requests.filter(F.col("action") == "place"), **kw)

@@ -235,3 +235,18 @@ def clear_catalog(spark: SparkSession, catalog: Catalog, folder: str) -> DataFra
     emptied = {t: df.limit(0) for t, df in catalog.tables().items()}
     paths = write_tables(emptied, folder, list(catalog.sources.values()))
     return row_counts(spark, {t: read_table(spark, p, t, CATALOG_SCHEMAS[t]) for t, p in paths.items()})
+
+
+def materialize(df: DataFrame, job: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet under a new folder in the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, survives lost executors, and
+    computes ``df`` exactly once.
+    """
+    spark = df.sparkSession
+    path = new_location(spark, job)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path)
