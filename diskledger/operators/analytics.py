@@ -213,8 +213,11 @@ def disk_pair_overlap(c: Catalog) -> DataFrame:
     support; a file on k disks contributes k*(k-1)/2 partial counts, combined
     map-side before the shuffle by pair.
     """
-    a = c.file_placements.select("file_id", F.col("disk_id").alias("disk_a"))
-    b = c.file_placements.select("file_id", F.col("disk_id").alias("disk_b"))
+    # A repeated link counts once. Deduplicating after a shuffle by file_id
+    # leaves the links partitioned as the self-join needs them.
+    links = c.file_placements.select("file_id", "disk_id").repartition("file_id").dropDuplicates()
+    a = links.select("file_id", F.col("disk_id").alias("disk_a"))
+    b = links.select("file_id", F.col("disk_id").alias("disk_b"))
     return (
         a.join(b, "file_id")
         .filter(F.col("disk_a") < F.col("disk_b"))

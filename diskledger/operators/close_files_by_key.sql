@@ -1,12 +1,13 @@
 -- Close files for the file ids named in delete requests; unknown or unplaced ids
 -- have every other catalog file close to them.
-WITH anchors AS (
+WITH links AS (SELECT DISTINCT file_id, disk_id FROM file_placements),
+anchors AS (
   SELECT DISTINCT entity_id AS file_id FROM delete_requests WHERE entity = 'file' AND entity_id IS NOT NULL),
 n AS (
-  SELECT a.file_id, (SELECT COUNT(*) FROM file_placements p WHERE p.file_id = a.file_id) AS n FROM anchors a),
+  SELECT a.file_id, (SELECT COUNT(*) FROM links p WHERE p.file_id = a.file_id) AS n FROM anchors a),
 shared AS (
   SELECT a.file_id, b.file_id AS close_file_id, COUNT(*) AS s
-  FROM file_placements a JOIN file_placements b ON a.disk_id = b.disk_id AND a.file_id <> b.file_id
+  FROM links a JOIN links b ON a.disk_id = b.disk_id AND a.file_id <> b.file_id
   WHERE a.file_id IN (SELECT file_id FROM anchors)
   GROUP BY a.file_id, b.file_id),
 lowest AS (SELECT file_id FROM files ORDER BY file_id LIMIT 11),
