@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diskledger.functions.rules import one_row_per_seq
-from diskledger.sources.catalog import Catalog
+from diskledger.sources.catalog import Catalog, materialize
 from diskledger.sources.schemas import BAD_PARAMS, NOT_EXISTS, OK
 
 NEVER = 2**63 - 1
@@ -43,8 +43,10 @@ def apply_delete_log(c: Catalog, requests: DataFrame) -> tuple[Catalog, DataFram
     columns and ``status``.
     """
     req = one_row_per_seq(requests)
-    disk_del = _first_hit(req, "disk", c.disks, "disk_id")
-    ram_del = _first_hit(req, "ram", c.rams, "ram_id")
+    # The per-entity decisions are at most one row per delete request; each is
+    # written once, since every output table and the outcomes read them.
+    disk_del = materialize(_first_hit(req, "disk", c.disks, "disk_id"), "delete-disks")
+    ram_del = materialize(_first_hit(req, "ram", c.rams, "ram_id"), "delete-rams")
 
     file_req = req.filter(F.col("entity") == "file").join(
         c.files.select(F.col("file_id").alias("entity_id")), "entity_id", "left_semi"
@@ -67,6 +69,7 @@ def apply_delete_log(c: Catalog, requests: DataFrame) -> tuple[Catalog, DataFram
         .agg(F.min_by(F.struct("seq", "size"), F.col("seq")).alias("_d"))
         .select("file_id", F.col("_d.seq").alias("_t"), F.col("_d.size").alias("_size"))
     )
+    file_del = materialize(file_del, "delete-files")
 
     file_state = c.files.select(F.col("file_id").alias("_fid"), F.lit(True).alias("_stored")).join(
         file_del.withColumnRenamed("file_id", "_fid"), "_fid", "left"
