@@ -241,7 +241,8 @@ def materialize(df: DataFrame, job: str, partition_by: list[str] | None = None)
     """Write ``df`` once as Parquet under a new folder in the shared folder and read it back.
 
     This cuts the lineage like a checkpoint, survives lost executors, and
-    computes ``df`` exactly once.
+    computes ``df`` exactly once. The schema is kept, so a table without rows
+    (for which a partitioned write leaves no file) reads back as an empty one.
     """
     spark = df.sparkSession
     path = new_location(spark, job)
@@ -249,4 +250,4 @@ def materialize(df: DataFrame, job: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
