@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diskledger.llm.links import components
+from diskledger.llm.links import components, hanging_together
 from diskledger.sources.catalog import materialize
 
 COSINE = 0.9
@@ -101,18 +101,6 @@ def usable(vector: str = "embedding") -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def _hanging_together(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the ids of rows and columns, the smallest id that they reach through ``linked``."""
-    most = np.iinfo(np.int64).max
-    left, right = rows.copy(), columns.copy()
-    while True:
-        new_right = np.minimum(right, np.where(linked, left[:, None], most).min(axis=0))
-        new_left = np.minimum(left, np.where(linked, new_right, most).min(axis=1))
-        if (new_left == left).all() and (new_right == right).all():
-            return left, right
-        left, right = new_left, new_right
-
-
 def vector_links(vectors: DataFrame, cosine: float = COSINE, sample: int = 20_000) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
@@ -195,7 +183,7 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE, sample: int = 20_00
         home = np.array([p[0] for p in queries["probes"]])
         searched = np.stack(members["probes"].to_numpy())
         unseen = linked & ~(home[:, None, None] == searched).any(axis=2)
-        left, right = _hanging_together(linked, ids, others)
+        left, right = hanging_together(linked, ids, others)
         links = linked @ members["copies"].to_numpy(), queries["copies"].to_numpy() @ unseen
         found = pd.DataFrame(
             {"node": np.append(ids, others), "links": np.concatenate(links), "reached": np.append(left, right)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +36,19 @@ def components(links: DataFrame) -> DataFrame:
         labels = jumped.select("node", "component")
         if jumped.filter("component != old").isEmpty():
             return labels
+
+
+def hanging_together(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the ids of a matrix's rows and columns, the smallest id that they reach through ``linked``.
+
+    Linking every id to what it reaches keeps together all that the matrix
+    links, with one link for each id instead of one for each pair.
+    """
+    most = np.iinfo(np.int64).max
+    left, right = rows.copy(), columns.copy()
+    while True:
+        new_right = np.minimum(right, np.where(linked, left[:, None], most).min(axis=0))
+        new_left = np.minimum(left, np.where(linked, new_right, most).min(axis=1))
+        if (new_left == left).all() and (new_right == right).all():
+            return left, right
+        left, right = new_left, new_right

@@ -7,8 +7,10 @@
    Jaccard similarity of their weighted shingles. Arrivals later than every
    register's first one cannot matter, so a text stops there.
 3. Texts that agree in all registers of a band share a bucket. Each bucket's
-   texts are compared with one of them, then only across groups still apart, so
-   thousands of near copies make thousands of pairs, not their square.
+   texts are compared with one of them, which joins most copies. What is still
+   apart in a bucket is compared across its groups: pair by pair in a small
+   bucket, and in a large one block by block, where a task compares all pairs of
+   its blocks but returns one link for each text at most.
 4. A pair is linked when the exact Jaccard similarity of its shingle sets is at
    least the threshold. Groups are the connected components of the links.
 """
@@ -22,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diskledger.llm.links import components
+from diskledger.llm.links import components, hanging_together
 from diskledger.llm.words import mix, shingles, slices
 from diskledger.sources.catalog import materialize
 
@@ -30,6 +32,8 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
+SMALL_BUCKET = 32
+BLOCK = 256
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -101,29 +105,84 @@ def text_key(text: str | Column = "text") -> Column:
     return F.md5(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
 
-def _row_key(doc: str, text: str = "text_key") -> Column:
+def _row_key(doc: str, text: str | Column = "text_key") -> Column:
     """One value for doc_id and text, by which rows are joined and repeated rows found in one shuffle."""
-    return F.concat_ws(" ", F.col(text), F.col(doc).cast("long"))
+    return F.concat_ws(" ", text, F.col(doc).cast("long"))
 
 
-def _compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """a, b, similarity for each pair of nodes, from the texts they stand for."""
+def _texts_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """node, body for each node in ``wanted``."""
+    first = nodes.join(wanted.distinct(), "node").select("node", _row_key("first_doc").alias("row"))
+    bodies = docs.select(_row_key("doc_id", text_key()).alias("row"), F.coalesce("text", F.lit("")).alias("body"))
+    return materialize(bodies.join(first, "row").dropDuplicates(["row"]).select("node", "body"), "near_texts")
+
+
+def _linked_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Those of the ``pairs`` (a, b) of nodes whose texts are alike."""
     pairs = materialize(pairs, "near_pairs")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = materialize(
-        docs.select(text_key().alias("text_key"), F.col("doc_id").alias("first_doc"), F.coalesce("text", F.lit("")).alias("body"))
-        .join(nodes.join(wanted, "node").select("node", "text_key", "first_doc"), ["text_key", "first_doc"])
-        .select("node", "body")
-        .dropDuplicates(["node"]),
-        "near_texts",
-    )
+    texts = _texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), nodes, docs)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield rows[["a", "b"]].assign(similarity=jaccard(rows["left"].tolist(), rows["right"].tolist(), words))
+            yield rows.loc[jaccard(rows["left"].tolist(), rows["right"].tolist(), words) >= similarity, ["a", "b"]]
 
     joined = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    return materialize(joined.mapInPandas(compare, "a long, b long, similarity double"), "near_compared")
+    return materialize(joined.mapInPandas(compare, "a long, b long"), "near_links")
+
+
+def alike(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which pairs of sets of numbers have at least this Jaccard similarity, as a square matrix."""
+    size = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), size)
+    _, number, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    often = held > 1  # numbers in one set alone are shared by none
+    owner, number = owner[often[number]], (np.cumsum(often) - 1)[number[often[number]]]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(often.sum()), 8192):
+        some = slice(*np.searchsorted(number, [first, first + 8192]))
+        has = np.zeros((len(sets), 8192), np.float32)
+        has[owner[some], number[some] - first] = 1
+        shared += has @ has.T
+    return shared >= similarity * (size[:, None] + size - shared) - 1e-3
+
+
+def _linked_in_blocks(members: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links (a, b) that hold together what is alike in the buckets of ``members`` (bucket, node, component, held)."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            sets: list[bytes] = []
+            for _, some in slices(rows["body"].tolist()):
+                text, shingle, _ = shingles(some, words)
+                edges = np.searchsorted(text, np.arange(len(some) + 1))
+                short = (shingle & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+                sets += [short[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+            yield pd.DataFrame({"node": rows["node"], "shingles": sets})
+
+    sets = _texts_of(members.select("node"), nodes, docs).mapInPandas(cut, "node long, shingles binary")
+    # Every two of a bucket's blocks meet in one group; a bucket of one block is a group by itself.
+    blocks = F.ceil(F.col("held") / BLOCK)
+    other = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda b: (b != F.col("block")) | (blocks == 1))
+    groups = (
+        members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+        .withColumn("other", F.explode(other))
+        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component")
+    )
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, component = rows["node"].to_numpy(), rows["component"].to_numpy()
+        if (component == component[0]).all():
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        linked = alike([np.frombuffer(x, np.uint32) for x in rows["shingles"]], similarity)
+        linked &= component[:, None] != component
+        reached, _ = hanging_together(linked, ids, ids)
+        return pd.DataFrame({"a": ids, "b": reached})[reached != ids]
+
+    return materialize(
+        groups.join(sets, "node").groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long").distinct(), "near_links"
+    )
 
 
 def near_duplicate_texts(
@@ -153,31 +212,24 @@ def near_duplicate_texts(
     shared = listed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     members = materialize(listed.join(shared, "bucket"), "near_buckets")
     to_first = members.filter("node != low").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
-    compared = _compared(to_first, nodes, docs, words)
-    links = compared.filter(F.col("similarity") >= similarity)
-
-    # Members of a bucket that are still in different groups may be alike among
-    # themselves. Distances obey the triangle inequality, so two texts whose
-    # distances to the bucket's first text differ by more than the greatest
-    # distance of a link need no comparison.
-    group = components(links)
-    placed = (
-        members.join(compared.select(F.col("a").alias("low"), F.col("b").alias("node"), "similarity"), ["low", "node"])
-        .join(group, "node", "left")
-        .select("bucket", "node", "similarity", F.coalesce("component", "node").alias("component"))
-    )
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    placed = materialize(placed.join(mixed.select("bucket"), "bucket"), "near_mixed")
-    x, y = placed.alias("x"), placed.alias("y")
+    links = _linked_pairs(to_first, nodes, docs, words, similarity)
+
+    # Members of a bucket that are still in different groups may be alike among themselves.
+    placed = members.join(components(links), "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("held"))
+    apart = materialize(placed.join(mixed.filter("x < y AND held > 2").select("bucket", "held"), "bucket"), "near_mixed")
+    small = apart.filter(F.col("held") <= SMALL_BUCKET)
+    x, y = small.alias("x"), small.alias("y")
     across = (
         x.join(y, F.col("x.bucket") == F.col("y.bucket"))
         .filter("x.node < y.node AND x.component != y.component")
-        .filter(F.abs(F.col("x.similarity") - F.col("y.similarity")) <= 1 - similarity + 1e-9)
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
+        .join(to_first, ["a", "b"], "left_anti")
     )
-    more = _compared(across, nodes, docs, words).filter(F.col("similarity") >= similarity)
-    group = components(links.unionByName(more))
+    large = apart.filter(F.col("held") > SMALL_BUCKET)
+    links = links.unionByName(_linked_pairs(across, nodes, docs, words, similarity))
+    group = components(links.unionByName(_linked_in_blocks(large, nodes, docs, words, similarity)))
 
     grouped = nodes.drop("buckets").join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
     head = grouped.groupBy("component").agg(F.min(F.struct("first_doc", "text_key")).alias("head"))
