@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diskledger.llm.words import slices
+
 _WORD = re.compile(r"[^\W\d_]+")
 _SIZE = 1 << 18
 _BEGINNINGS = (3, 4, 5, 6, 7)
@@ -38,7 +40,7 @@ def _features(word: str) -> list[int]:
 class _Lookup(dict):
     """What ``make`` gives for a word, kept for the words met so far."""
 
-    def __init__(self, make: Callable[[str], object], most: int = 1_000_000) -> None:
+    def __init__(self, make: Callable[[str], object], most: int = 500_000) -> None:
         self.make, self.most = make, most
 
     def __missing__(self, word: str) -> object:
@@ -242,8 +244,9 @@ def toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
         own = held.value
         push_of = own.push()
         for texts in batches:
-            scores, spans = own.tag(texts.fillna("").tolist(), push_of)
-            yield pd.DataFrame({"score": scores, "spans": spans})
+            parts = [own.tag(some, push_of) for _, some in slices(texts.fillna("").tolist())]
+            scores = np.concatenate([s for s, _ in parts]) if parts else np.zeros(0)
+            yield pd.DataFrame({"score": scores, "spans": [x for _, spans in parts for x in spans]})
 
     return tagged(text)
 
