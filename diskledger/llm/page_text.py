@@ -301,7 +301,9 @@ def made_up_page(texts: list[str], rng: np.random.Generator) -> tuple[list, np.n
 
 def train_labeller(pages: DataFrame, sample: int = 200, layouts: int = 2000, seed: int = 5) -> BlockLabeller:
     """Train on ``layouts`` invented pages with texts of at most ``sample`` pages, chosen by a hash of the html."""
-    chosen = pages.select("html").dropna().orderBy(F.xxhash64("html")).limit(sample)
+    hashed = pages.select("html", F.xxhash64("html").alias("hash")).dropna()
+    picked = [row["hash"] for row in hashed.select("hash").distinct().orderBy("hash").limit(sample).collect()]
+    chosen = hashed.filter(F.col("hash").isin(picked)).dropDuplicates(["hash"])
     texts = sorted({text[:2000] for row in chosen.collect() for _, text, _ in page_blocks(row["html"])}) or ["text"]
     rng = np.random.default_rng(seed)
     made = [made_up_page(texts, rng) for _ in range(layouts)]
