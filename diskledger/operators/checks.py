@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diskledger.functions.rules import RULES_BY_COLUMN, VALUE_RULES, any_of, fits_int32, one_row_per_seq, rule_holds
-from diskledger.sources.catalog import Catalog
+from diskledger.sources.catalog import Catalog, materialize
 from diskledger.sources.schemas import CATALOG_SCHEMAS
 
 _DISK_FIELDS = ["disk_id", "manufacturing_company", "speed", "free_space", "cost_per_byte"]
@@ -286,7 +286,8 @@ def delivery_stats(log: str, df: DataFrame, buckets: int = 0) -> DataFrame:
     rows = df.agg(F.count(F.lit(1)).alias("rows")).withColumn("log", F.lit(log))
     req = one_row_per_seq(df).select("seq", "requested_at")
     n_buckets = buckets or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = req.repartitionByRange(n_buckets, "seq").withColumn("_b", F.spark_partition_id())
+    # Written once, so that both uses below see the same bucket boundaries.
+    ranged = materialize(req.repartitionByRange(n_buckets, "seq").withColumn("_b", F.spark_partition_id()), "delivery_ranges")
     # Buckets are seq ranges, so bucket order is seq order.
     per_bucket = ranged.groupBy("_b").agg(F.max("requested_at").alias("_bmax"), F.min("seq").alias("_bmin"))
     before = per_bucket.withColumn(

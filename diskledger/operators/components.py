@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def disk_replica_groups(disks: DataFrame, file_placements: DataFrame, max_passes: int = 1000) -> DataFrame:
+def disk_replica_groups(disks: DataFrame, file_placements: DataFrame) -> DataFrame:
     """disk_id, group_id (the smallest disk_id of the disk's group)."""
     pl = file_placements.select("file_id", "disk_id")
     labels = disks.select("disk_id", F.col("disk_id").alias("group_id"))
     labels = labels.checkpoint()
-    for _ in range(max_passes):
+    while True:
         file_label = pl.join(labels, "disk_id").groupBy("file_id").agg(F.min("group_id").alias("fl"))
         via_files = pl.join(file_label, "file_id").groupBy("disk_id").agg(F.min("fl").alias("vl"))
         stepped = (
@@ -49,4 +49,3 @@ def disk_replica_groups(disks: DataFrame, file_placements: DataFrame, max_passes
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"disk groups did not converge in {max_passes} passes")

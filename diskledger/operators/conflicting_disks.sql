@@ -1,4 +1,10 @@
 -- Disks holding a file that is also stored on another disk.
-SELECT DISTINCT p.disk_id
-FROM file_placements p
-WHERE (SELECT COUNT(*) FROM file_placements q WHERE q.file_id = p.file_id) >= 2
+WITH spread AS (
+    SELECT file_id, MIN(disk_id) AS lowest, MAX(disk_id) AS highest
+    FROM file_placements
+    GROUP BY file_id
+)
+SELECT placed.disk_id
+FROM file_placements AS placed
+JOIN spread ON spread.file_id = placed.file_id AND spread.lowest < spread.highest
+GROUP BY placed.disk_id

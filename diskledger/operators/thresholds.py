@@ -3,10 +3,10 @@
 The naive plan compares every file with every disk (a nested-loop range
 join). Instead, sizes are indexed by a base-16 digit tree: a node at level k
 covers all sizes sharing the digits above k, so the closed range
-[0, threshold] is the disjoint union of at most 15 nodes per level, 120 in
-all. Each file lands in one node per level (8 levels cover 32-bit sizes),
+[0, threshold] is the disjoint union of at most 15 nodes per level, 240 in
+all. Each file lands in one node per level (16 levels cover 64-bit sizes),
 each node keeps a pre-aggregated summary (a count, or its best k ids), and a
-disk's answer is an equi-join of its <= 120 node keys with the node table.
+disk's answer is an equi-join of its <= 240 node keys with the node table.
 Everything is a hash aggregation or equi-join; no group ever holds more than
 k ids, and the work is linear in files and disks.
 """
@@ -16,10 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from diskledger.sources.schemas import INT32_MAX
-
 DIGIT_BITS = 4
-LEVELS = 8  # 8 digits of 4 bits cover every catalog size (0 .. 2**31 - 1)
+LEVELS = 16  # 16 digits of 4 bits cover every 64-bit size
 
 
 def _value_nodes(df: DataFrame, value: str) -> DataFrame:
@@ -31,7 +29,7 @@ def _value_nodes(df: DataFrame, value: str) -> DataFrame:
 
 def _threshold_nodes(df: DataFrame, threshold: Column) -> DataFrame:
     """One row per (level, node) whose sizes all lie in [0, threshold]."""
-    bound = F.least(threshold, F.lit(INT32_MAX)) + 1  # exclusive upper bound
+    bound = F.least(threshold, F.lit(2**63 - 2)) + 1  # exclusive upper bound
     out = (
         df.withColumn("_bound", bound)
         .filter(F.col("_bound") > 0)
@@ -41,7 +39,7 @@ def _threshold_nodes(df: DataFrame, threshold: Column) -> DataFrame:
         .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_digit") - 1)))
         .withColumn(
             "node",
-            F.expr(f"shiftleft(shiftright(_bound, (level + 1) * {DIGIT_BITS}), {DIGIT_BITS}) + _j"),
+            F.expr(f"shiftright(_bound, level * {DIGIT_BITS}) - _digit + _j"),
         )
     )
     return out.drop("_bound", "_digit", "_j")

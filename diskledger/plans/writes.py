@@ -278,11 +278,10 @@ def quarantine_requests(spark: SparkSession, folder: str, target: str | None = N
     parts = []
     for n in ALL_LOGS:
         path = table_path(out, n)
-        checks.with_reasons(n, read_log(spark, folder, n)).write.mode("errorifexists").partitionBy("valid").parquet(
-            path
-        )
+        checked = checks.with_reasons(n, read_log(spark, folder, n))
+        checked.write.mode("errorifexists").partitionBy("valid").parquet(path)
         parts.append(
-            spark.read.parquet(path).select(F.lit(n).alias("log"), "seq", F.col("valid").cast("boolean"), "reasons")
+            spark.read.schema(checked.schema).parquet(path).select(F.lit(n).alias("log"), "seq", F.col("valid").cast("boolean"), "reasons")
         )
     result = parts[0]
     for p in parts[1:]:

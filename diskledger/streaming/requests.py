@@ -167,7 +167,7 @@ def request_rate_by_hour(
 
     stream = (
         _source(spark, source or table_path(folder, "placement_requests"), "placement_requests", max_files)
-        .withColumn("requested_at", F.col("requested_at").cast("timestamp"))
+        .withColumn("requested_at", F.to_timestamp(F.concat(F.col("requested_at").cast("string"), F.lit("+00:00"))))
         .withWatermark("requested_at", LATENESS)
         .dropDuplicatesWithinWatermark(["seq"])
         .groupBy(F.window("requested_at", "1 hour").start.alias("window_start"), "action")

@@ -41,7 +41,7 @@ def test_load_refuses_a_mismatching_schema(spark, sf001, tmp_path):
     folder = tmp_path / "catalog"
     folder.mkdir()
     for t in CATALOG_TABLES:
-        shutil.copy(table_path(sf001, t), folder / f"{t}.parquet")
+        shutil.copyfile(table_path(sf001, t), folder / f"{t}.parquet")
     table = pq.read_table(folder / "disks.parquet")
     pq.write_table(table.rename_columns([*table.column_names[:-1], "price"]), folder / "disks.parquet")
     with pytest.raises(SchemaMismatch, match="disks"):

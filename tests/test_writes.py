@@ -108,3 +108,11 @@ def test_pairs_chain(spark):
     assert {r.seq: r.status for r in applied.collect()} == {1: "OK", 2: "ALREADY_EXISTS", 3: "OK"}
     assert sorted(r.file_id for r in new.files.collect()) == [1, 2]
     assert sorted(r.disk_id for r in new.disks.filter(F.col("disk_id") > 0).collect()) == [1, 2]
+
+
+def test_placement_log_with_nothing_to_apply(spark, sf001):
+    c = read_catalog(spark, sf001)
+    log = read_log(spark, sf001, "placement_requests")
+    assert placement.apply_placement_log(c, log.limit(0))[1].count() == 0
+    ids = {"file_id": F.lit(None).cast("long"), "disk_id": F.lit(None).cast("long")}
+    assert placement.apply_placement_log(c, log.withColumns(ids))[1].count() == log.select("seq").distinct().count()
