@@ -214,7 +214,7 @@ class BlockLabeller:
 
     @staticmethod
     def fresh(rng: np.random.Generator, size: int = 16) -> BlockLabeller:
-        make = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
+        make = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
         return BlockLabeller(make(INPUTS + size + 1, 4 * size), make(INPUTS + size + 1, 4 * size), make(2 * size + 1))
 
     def _run(self, x: np.ndarray, turned: np.ndarray) -> tuple:
@@ -264,7 +264,7 @@ class BlockLabeller:
 
 def made_up_page(texts: list[str], rng: np.random.Generator) -> tuple[list, np.ndarray]:
     """Blocks of an invented page layout filled with ``texts``, and which of them are its main text."""
-    pick = lambda options: options[int(rng.integers(len(options)))]
+    pick = lambda options: options[int(rng.integers(len(options)))]
     path = ("html", "body")
     for _ in range(int(rng.integers(3))):
         path += _element("div", pick(["", "wrapper", "container", "page", "site", "row", "layout", "inner"]))
