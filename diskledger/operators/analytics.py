@@ -71,8 +71,7 @@ def cost_for_type(c: Catalog) -> DataFrame:
     with ``disks`` sees one row per type and disk rather than one per replica.
     """
     per_type_disk = (
-        _placed_sizes(c)
-        .join(c.files.select("file_id", "file_type"), "file_id")
+        c.file_placements.join(c.files.select("file_id", "file_type", "size_needed"), "file_id")
         .groupBy("file_type", "disk_id")
         .agg(F.sum("size_needed").alias("bytes"))
     )
@@ -99,19 +98,28 @@ def cost_per_disk(c: Catalog) -> DataFrame:
     )
 
 
-def _disk_ram_exclusive(c: Catalog) -> DataFrame:
-    """disk_id, is_exclusive for disks with at least one attachment."""
+def _attached_ram(c: Catalog) -> DataFrame:
+    """disk_id, total_ram, is_exclusive for disks with at least one attachment.
+
+    Attachments are summed per disk and maker first, so the join with ``disks``
+    sees a few rows of a crowded disk and not each of its modules.
+    """
     return (
-        c.ram_attachments.join(c.rams.select("ram_id", "company"), "ram_id")
+        c.ram_attachments.join(c.rams, "ram_id")
+        .groupBy("disk_id", "company")
+        .agg(F.sum("ram_size").alias("ram"))
         .join(c.disks.select("disk_id", "manufacturing_company"), "disk_id")
         .groupBy("disk_id")
-        .agg(F.bool_and(F.col("company") == F.col("manufacturing_company")).alias("is_exclusive"))
+        .agg(
+            F.sum("ram").alias("total_ram"),
+            F.bool_and(F.col("company") == F.col("manufacturing_company")).alias("is_exclusive"),
+        )
     )
 
 
 def company_exclusive(c: Catalog) -> DataFrame:
     """disk_id, is_exclusive: all attached RAM is from the disk's maker (true when none)."""
-    return c.disks.select("disk_id").join(_disk_ram_exclusive(c), "disk_id", "left").select(
+    return c.disks.select("disk_id").join(_attached_ram(c), "disk_id", "left").select(
         "disk_id", F.coalesce("is_exclusive", F.lit(True)).alias("is_exclusive")
     )
 
@@ -145,19 +153,10 @@ def disk_report(c: Catalog) -> DataFrame:
             F.max(F.col("replicas") >= 2).alias("is_conflicting"),
         )
     )
-    ram = c.ram_attachments.join(c.rams, "ram_id").select("disk_id", "ram_size", "company")
-    ram_disk = (
-        ram.join(c.disks.select("disk_id", "manufacturing_company"), "disk_id")
-        .groupBy("disk_id")
-        .agg(
-            F.sum("ram_size").alias("total_ram"),
-            F.bool_and(F.col("company") == F.col("manufacturing_company")).alias("is_exclusive"),
-        )
-    )
     return (
         c.disks.select("disk_id", "manufacturing_company", "free_space")
         .join(per_disk, "disk_id", "left")
-        .join(ram_disk, "disk_id", "left")
+        .join(_attached_ram(c), "disk_id", "left")
         .select(
             "disk_id",
             "manufacturing_company",
@@ -267,8 +266,12 @@ def disk_answers_by_key(c: Catalog, keys: DataFrame) -> DataFrame:
         file_placements=c.file_placements.join(wanted, "disk_id", "left_semi"),
         ram_attachments=c.ram_attachments.join(wanted, "disk_id", "left_semi"),
     )
-    report = disk_report(sub).select(
-        "disk_id", F.lit(True).alias("found"), "avg_file_size", "total_ram", "is_exclusive"
+    report = average_file_size(sub).join(_attached_ram(sub), "disk_id", "left").select(
+        "disk_id",
+        F.lit(True).alias("found"),
+        "avg_file_size",
+        "total_ram",
+        F.coalesce("is_exclusive", F.lit(True)).alias("is_exclusive"),
     )
     return wanted.join(report, "disk_id", "left").select(
         "disk_id",

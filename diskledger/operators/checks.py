@@ -87,10 +87,9 @@ def range_faults(log: str) -> Column:
 
 
 def _report(log: str, df: DataFrame, faults: Column, name: str) -> DataFrame:
-    return (
-        one_row_per_seq(df)
-        .select(F.lit(log).alias("log"), "seq", F.explode(faults).alias(name))
-    )
+    # Only rows with a fault are shuffled to drop repeated deliveries.
+    faulty = one_row_per_seq(df.select("seq", faults.alias("_faults")).filter(F.size("_faults") > 0))
+    return faulty.select(F.lit(log).alias("log"), "seq", F.explode("_faults").alias(name))
 
 
 def check_not_null(logs: dict[str, DataFrame]) -> DataFrame:
@@ -119,8 +118,8 @@ def check_int_range(logs: dict[str, DataFrame]) -> DataFrame:
             lambda x: x.isNotNull(),
         )
         parts.append(
-            one_row_per_seq(df)
-            .select(F.lit(n).alias("log"), "seq", F.inline(pairs))
+            one_row_per_seq(df.select("seq", pairs.alias("_faults")).filter(F.size("_faults") > 0))
+            .select(F.lit(n).alias("log"), "seq", F.inline("_faults"))
         )
     return _union(parts)
 

@@ -177,10 +177,16 @@ def count_rows_by_key(c: Catalog, requests: DataFrame) -> DataFrame:
 def delete_impact(c: Catalog, requests: DataFrame) -> DataFrame:
     """Per delete request naming a stored entity: placements and attachments its cascade removes."""
     req = one_row_per_seq(requests).select("seq", "entity", "entity_id")
-    pl_file = c.file_placements.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
-    pl_disk = c.file_placements.groupBy("disk_id").agg(F.count(F.lit(1)).alias("n"))
-    at_ram = c.ram_attachments.groupBy("ram_id").agg(F.count(F.lit(1)).alias("n"))
-    at_disk = c.ram_attachments.groupBy("disk_id").agg(F.count(F.lit(1)).alias("n"))
+
+    def links_of(links: DataFrame, key: str, entity: str) -> DataFrame:
+        """Number of links of each entity that a request names."""
+        named = req.filter(F.col("entity") == entity).select(F.col("entity_id").alias(key)).distinct()
+        return links.join(named, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+
+    pl_file = links_of(c.file_placements, "file_id", "file")
+    pl_disk = links_of(c.file_placements, "disk_id", "disk")
+    at_ram = links_of(c.ram_attachments, "ram_id", "ram")
+    at_disk = links_of(c.ram_attachments, "disk_id", "disk")
     files = c.files.select(F.col("file_id").alias("entity_id")).join(
         pl_file.withColumnRenamed("file_id", "entity_id"), "entity_id", "left"
     ).select(F.lit("file").alias("entity"), "entity_id", F.col("n").alias("placements"), F.lit(0).alias("attachments"))

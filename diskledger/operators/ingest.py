@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diskledger.functions.rules import RULES_BY_COLUMN, all_of, any_of, fits_int32, one_row_per_seq, rule_holds
@@ -85,6 +85,7 @@ def insert_checked(stored: DataFrame, requests: DataFrame, spec: TableSpec) -> t
         )
         .drop("_pre", "_first")
     )
+    applied = materialize(applied, "insert-outcomes")  # read by the new table and by the caller
     new_table = stored.unionByName(applied.filter(F.col("status") == OK).select(*spec.columns))
     return new_table, applied
 
@@ -125,21 +126,17 @@ def greedy_pair_matching(cand: DataFrame, checkpoint: Callable[[DataFrame], Data
     matching of the conflict graph; it is computed in rounds: a candidate
     holding the lowest remaining seq for both of its keys is accepted, and
     every remaining candidate sharing a key with it is dropped (it was beaten
-    by a lower seq). Each round is two windowed minimums and two anti joins,
+    by a lower seq). Each round is two grouped minimums, which a key with very
+    many requests reaches already combined, and two anti joins,
     checkpointed to cut lineage; rounds are bounded by the longest chain of
     conflicting requests.
     """
     remaining = checkpoint(cand)
     accepted_parts: list[DataFrame] = []
     while not remaining.isEmpty():
-        ranked = remaining.withColumn("_min_d", F.min("seq").over(Window.partitionBy("d"))).withColumn(
-            "_min_f", F.min("seq").over(Window.partitionBy("f"))
-        )
-        acc = checkpoint(
-            ranked.filter((F.col("seq") == F.col("_min_d")) & (F.col("seq") == F.col("_min_f"))).select(
-                "seq", "d", "f"
-            )
-        )
+        first_of_disk = remaining.groupBy("d").agg(F.min("seq").alias("seq"))
+        first_of_file = remaining.groupBy("f").agg(F.min("seq").alias("seq"))
+        acc = checkpoint(first_of_disk.join(first_of_file, "seq").select("seq", "d", "f"))
         accepted_parts.append(acc)
         remaining = checkpoint(
             remaining.join(acc.select("d"), "d", "left_anti").join(acc.select("f"), "f", "left_anti")

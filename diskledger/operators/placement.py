@@ -9,17 +9,16 @@ Plan:
 
 1. Static checks by join (ids null or beyond 32 bits, file or disk missing)
    decide most statuses without any ordering.
-2. The remaining requests ("live" ones, which can change or observe a disk's
-   state) are cut into chunks: a disk with at most ``chunk_rows`` live
-   requests is one chunk; a busier disk is split by seq range into chunks of
-   about that size. Chunks are folded in rounds: round r folds the r-th chunk
-   of every disk at once (``groupBy(disk, chunk).applyInPandas``), starting
-   from the free space and link states left by round r-1. No task ever holds
-   more than one bounded chunk, and a crowded disk is spread over rounds
-   instead of one unbounded group. Live requests are written once,
-   partitioned by round; each round's fold output is written once, and the
-   next round reads its starting free space and link states from it.
-3. New placements and balances are derived from the folded outcomes.
+2. A disk whose free space covers every size asked of it can refuse nothing
+   for lack of room, so only the state of each link matters there: a window per
+   (disk, file) settles its requests.
+3. Requests on the other disks are folded in seq order. They are cut into
+   chunks of at most ``chunk_rows`` per disk, and round r folds the r-th chunk of
+   every disk at once (``groupBy(disk).applyInPandas``), so no task ever holds
+   more than one chunk. Each outcome is written once, under the round in which
+   its link is asked about next; that round reads only what is kept for it, and
+   the free space that the round before it left.
+4. New placements and balances are derived from the outcomes.
 """
 
 from __future__ import annotations
@@ -31,10 +30,9 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from diskledger.functions.rules import fits_int32, one_row_per_seq
-from diskledger.sources.catalog import Catalog, materialize
+from diskledger.sources.catalog import Catalog, materialize, new_location
 from diskledger.sources.schemas import ALREADY_EXISTS, BAD_PARAMS, ERROR, NOT_EXISTS, OK
 
 CHUNK_ROWS = 1_000_000
@@ -43,95 +41,136 @@ CHUNK_ROWS = 1_000_000
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FOLD_OUT = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("disk_id", T.LongType()),
-        T.StructField("file_id", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("effective", T.BooleanType()),
-        T.StructField("placed_after", T.BooleanType()),
-        T.StructField("free_after", T.LongType()),
-    ]
+NO_ROUND = -1
+_OUTCOME = (
+    "seq long, disk_id long, file_id long, status string, effective boolean, freed long, "
+    "placed_after boolean, closes boolean"
 )
+_OUTCOME_COLUMNS = ["seq", "disk_id", "file_id", "status", "effective", "freed", "placed_after", "closes"]
+_FOLD_OUT = f"{_OUTCOME}, free_after long, ends_chunk boolean, next_round int"
 
 
 def fold_disk_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one disk's chunk of live requests in seq order.
+    """Fold one disk's chunk of requests in seq order.
 
     Input columns: seq, disk_id, file_id, is_place, size (nullable),
     stored_size, placed0 (link state at chunk start), free0 (free space at
-    chunk start). Output: status, whether the request changed the disk
-    (effective), the link state and the free space after each request.
+    chunk start), next_round. Output: status, the space the request freed
+    (negative if it took some), the link state and the free space after it.
     """
     pdf = pdf.sort_values("seq", kind="stable")
-    n = len(pdf)
     free = int(pdf["free0"].iloc[0])
-    files = pdf["file_id"].to_numpy()
-    is_place = pdf["is_place"].to_numpy()
-    size_na = pdf["size"].isna().to_numpy()
-    size = pdf["size"].fillna(0).astype("int64").to_numpy()
-    stored = pdf["stored_size"].to_numpy()
-    placed0 = pdf["placed0"].to_numpy()
-    status = np.empty(n, dtype=object)
-    effective = np.zeros(n, dtype=bool)
-    placed_after = np.zeros(n, dtype=bool)
-    free_after = np.zeros(n, dtype=np.int64)
-    state: dict[int, bool] = {}
-    for i in range(n):
-        f = int(files[i])
-        placed = state.get(f, bool(placed0[i]))
-        if is_place[i]:
-            if placed:
-                status[i] = ALREADY_EXISTS
-            elif size_na[i]:
-                status[i] = ERROR
-            elif size[i] < 0 or size[i] > free:
-                status[i] = BAD_PARAMS
-            else:
-                status[i] = OK
-                free -= int(size[i])
-                placed = True
-                effective[i] = True
+    sizes = pdf["size"].astype("Int64").astype(object).where(pdf["size"].notna(), None)
+    placed: dict[int, bool] = {}
+    out = []
+    for file_id, is_place, size, stored_size, placed0 in zip(
+        pdf["file_id"].tolist(), pdf["is_place"].tolist(), sizes.tolist(), pdf["stored_size"].tolist(), pdf["placed0"].tolist()
+    ):
+        before = placed.get(file_id, placed0)
+        status, freed, after = OK, 0, before
+        if not is_place:
+            freed, after = (stored_size if before else 0), False
+        elif before:
+            status = ALREADY_EXISTS
+        elif size is None:
+            status = ERROR
+        elif size < 0 or size > free:
+            status = BAD_PARAMS
         else:
-            status[i] = OK
-            if placed:
-                placed = False
-                free += int(stored[i])
-                effective[i] = True
-        state[f] = placed
-        placed_after[i] = placed
-        free_after[i] = free
-    return pd.DataFrame(
-        {
-            "seq": pdf["seq"].to_numpy(),
-            "disk_id": pdf["disk_id"].to_numpy(),
-            "file_id": files,
-            "status": status,
-            "effective": effective,
-            "placed_after": placed_after,
-            "free_after": free_after,
-        }
+            freed, after = -size, True
+        free += freed
+        placed[file_id] = after
+        out.append((status, freed, before != after, after, free))
+    columns = ["status", "freed", "effective", "placed_after", "free_after"]
+    folded = pd.DataFrame(out, columns=columns, index=pdf.index)
+    folded = pd.concat([pdf[["seq", "disk_id", "file_id", "next_round"]], folded], axis=1)
+    folded["closes"] = folded["next_round"] == NO_ROUND
+    folded["ends_chunk"] = np.arange(len(folded)) == len(folded) - 1
+    return folded
+
+
+def _in_rounds(live: DataFrame, chunk_rows: int) -> DataFrame:
+    """Add ``round``, with at most ``chunk_rows`` requests per disk and round,
+    and ``next_round``, that of the link's next request (``NO_ROUND``: none).
+
+    No two requests share a seq, so a stretch of ``width`` seq values holds at
+    most that many. Counting the stretches before each gives its round without
+    sorting a crowded disk's requests in one task.
+    """
+    width = max(1, chunk_rows // 16)
+    live = live.withColumn("_from", F.col("seq") - F.pmod("seq", F.lit(width)))
+    earlier = Window.partitionBy("disk_id").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    rounds = (
+        live.groupBy("disk_id", "_from")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .select("disk_id", "_from", F.expr(f"int(_before div {chunk_rows - width + 1})").alias("round"))
+    )
+    link = Window.partitionBy("disk_id", "file_id").orderBy("seq")
+    return (
+        live.join(rounds, ["disk_id", "_from"])
+        .withColumn("next_round", F.lead("round", 1, NO_ROUND).over(link))
+        .drop("_from")
     )
 
 
-def _chunked(live: DataFrame, chunk_rows: int) -> DataFrame:
-    """Add ``ordinal``: the fold round of each live request, bounded per disk."""
-    stats = live.groupBy("disk_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi")
-    )
-    width = F.greatest(
-        F.lit(1), F.floor((F.col("_hi") - F.col("_lo") + 1) * F.lit(chunk_rows) / F.col("_n")).cast("bigint")
+def _settle_by_links(live: DataFrame) -> DataFrame:
+    """Outcomes on disks with room for everything: each depends on its link's state alone."""
+    link = Window.partitionBy("disk_id", "file_id").orderBy("seq")
+    before = F.coalesce(
+        F.last("_leaves", ignorenulls=True).over(link.rowsBetween(Window.unboundedPreceding, -1)), F.col("placed0")
     )
-    with_chunk = live.join(stats, "disk_id").withColumn(
-        "_chunk", F.when(F.col("_n") <= chunk_rows, F.lit(0)).otherwise(F.floor((F.col("seq") - F.col("_lo")) / width))
-    )
-    ordinals = (
-        with_chunk.select("disk_id", "_chunk")
-        .distinct()
-        .withColumn("ordinal", F.dense_rank().over(Window.partitionBy("disk_id").orderBy("_chunk")) - 1)
+    return (
+        # The state a request leaves, whatever it finds; null if it leaves what it finds.
+        live.withColumn("_leaves", F.when(~F.col("is_place"), F.lit(False)).when(F.col("size") >= 0, F.lit(True)))
+        .withColumn("_before", before)
+        .withColumn("closes", F.lead("seq").over(link).isNull())
+        .withColumn("placed_after", F.coalesce("_leaves", "_before"))
+        .withColumn(
+            "status",
+            F.when(~F.col("is_place"), F.lit(OK))
+            .when(F.col("_before"), F.lit(ALREADY_EXISTS))
+            .when(F.col("size").isNull(), F.lit(ERROR))
+            .when(F.col("size") < 0, F.lit(BAD_PARAMS))
+            .otherwise(F.lit(OK)),
+        )
+        .withColumn("effective", F.col("_before") != F.col("placed_after"))
+        .withColumn(
+            "freed",
+            F.when(~F.col("effective"), F.lit(0)).when(F.col("is_place"), -F.col("size")).otherwise(F.col("stored_size")),
+        )
+        .select(*_OUTCOME_COLUMNS)
     )
-    return with_chunk.join(ordinals, ["disk_id", "_chunk"]).drop("_n", "_lo", "_hi", "_chunk")
+
+
+def _fold_in_rounds(live: DataFrame, chunk_rows: int) -> DataFrame:
+    """Outcomes on disks that may run out of room, folded in seq order."""
+    spark = live.sparkSession
+    chunks = materialize(_in_rounds(live, chunk_rows), "placement-chunks", partition_by=["round"])
+    last = chunks.agg(F.max("round")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], _FOLD_OUT).select(*_OUTCOME_COLUMNS)
+    root = new_location(spark, "placement-rounds")
+
+    def outcomes() -> DataFrame:
+        return spark.read.schema(f"{_FOLD_OUT}, round int").parquet(root)
+
+    for r in range(last + 1):
+        batch = chunks.filter(F.col("round") == r).drop("round")
+        if r:
+            # Rounds follow each other without a gap on every disk.
+            free = outcomes().filter((F.col("round") == r - 1) & F.col("ends_chunk"))
+            links = outcomes().filter((F.col("round") < r) & (F.col("next_round") == r))
+            batch = (
+                batch.drop("free0")
+                .join(free.select("disk_id", F.col("free_after").alias("free0")), "disk_id")
+                .join(links.select("disk_id", "file_id", "placed_after"), ["disk_id", "file_id"], "left")
+                .withColumn("placed0", F.coalesce("placed_after", "placed0"))
+                .drop("placed_after")
+            )
+        folded = batch.groupBy("disk_id").applyInPandas(fold_disk_chunk, _FOLD_OUT)
+        folded.write.partitionBy("next_round").parquet(f"{root}/round={r}")
+    return outcomes().select(*_OUTCOME_COLUMNS)
 
 
 def apply_placement_log(
@@ -142,7 +181,8 @@ def apply_placement_log(
     """Apply place and unplace requests in seq order.
 
     Returns the new catalog and one row per distinct seq with the request's
-    columns, ``status`` and ``effective`` (the request changed its disk).
+    columns, ``status``, ``effective`` (the request changed its disk) and
+    ``freed`` (the space it freed there; negative if it took some).
     """
     req = one_row_per_seq(requests)
     is_place = F.col("action") == "place"
@@ -151,12 +191,12 @@ def apply_placement_log(
     files = c.files.select("file_id", F.col("size_needed").alias("stored_size"))
     disks = c.disks.select("disk_id", F.col("free_space").alias("free0"))
     # One row per stored link, even if the stored table repeats one.
-    stored = c.file_placements.select("file_id", "disk_id").dropDuplicates().withColumn("placed0", F.lit(True))
+    stored = c.file_placements.select("file_id", "disk_id").dropDuplicates()
 
     classified = materialize(
         req.join(files, "file_id", "left")
-        .join(disks.select("disk_id", F.lit(True).alias("_disk")), "disk_id", "left")
-        .withColumn("_exists", F.col("stored_size").isNotNull() & F.col("_disk").isNotNull())
+        .join(disks, "disk_id", "left")
+        .withColumn("_exists", F.col("stored_size").isNotNull() & F.col("free0").isNotNull())
         .withColumn(
             "_static",
             F.when(is_place & ~(ids_ok & in_range), F.lit(ERROR))
@@ -166,85 +206,39 @@ def apply_placement_log(
         "placement-classified",
     )
     static = classified.filter(F.col("_static").isNotNull()).select(
-        *req.columns, F.col("_static").alias("status"), F.lit(False).alias("effective")
-    )
-    live = classified.filter(F.col("_static").isNull()).select(
-        "seq", "disk_id", "file_id", is_place.alias("is_place"), "size", "stored_size"
+        *req.columns, F.col("_static").alias("status"), F.lit(False).alias("effective"), F.lit(0).cast("long").alias("freed")
     )
-    # Written once, partitioned by round, so each round reads only its own rows.
-    live = materialize(_chunked(live, chunk_rows), "placement-live", partition_by=["ordinal"])
-
-    rounds = live.agg(F.max("ordinal")).first()[0]
-    outs: list[DataFrame] = []
-    for r in range(0 if rounds is None else int(rounds) + 1):
-        batch = live.filter(F.col("ordinal") == r).drop("ordinal")
-        if not outs:
-            free = disks
-            links = stored
-        else:
-            # A disk in round r was in round r-1 (rounds are dense per disk);
-            # its free space is what its last request there left.
-            last_disk = Window.partitionBy("disk_id").orderBy(F.col("seq").desc())
-            free = (
-                outs[-1].withColumn("_rn", F.row_number().over(last_disk)).filter(F.col("_rn") == 1)
-                .select("disk_id", F.col("free_after").alias("free0"))
-            )
-            # A pair's state is the one its latest earlier request left, else the stored one.
-            earlier = _union(outs).join(batch.select("file_id", "disk_id").distinct(), ["file_id", "disk_id"], "left_semi")
-            last_pair = Window.partitionBy("file_id", "disk_id").orderBy(F.col("seq").desc())
-            touched = (
-                earlier.withColumn("_rn", F.row_number().over(last_pair)).filter(F.col("_rn") == 1)
-                .select("file_id", "disk_id", F.col("placed_after").alias("_touched"))
-            )
-            links = (
-                batch.select("file_id", "disk_id").distinct()
-                .join(touched, ["file_id", "disk_id"], "left")
-                .join(stored, ["file_id", "disk_id"], "left")
-                .select("file_id", "disk_id", F.coalesce("_touched", "placed0", F.lit(False)).alias("placed0"))
-            )
-        folded = (
-            batch.join(free, "disk_id")
-            .join(links, ["file_id", "disk_id"], "left")
-            .withColumn("placed0", F.coalesce("placed0", F.lit(False)))
-            .groupBy("disk_id")
-            .applyInPandas(fold_disk_chunk, _FOLD_OUT)
-        )
-        outs.append(materialize(folded, "placement-round"))
-
-    if not outs:
-        applied = static
-        return c, applied
-    fold_rows = _union(outs)
-    dynamic = req.join(fold_rows.select("seq", "status", "effective"), "seq").select(*static.columns)
-    applied = static.unionByName(dynamic)
-
-    last_disk = Window.partitionBy("disk_id").orderBy(F.col("seq").desc())
-    end_free = (
-        fold_rows.withColumn("_rn", F.row_number().over(last_disk)).filter(F.col("_rn") == 1)
-        .select("disk_id", F.col("free_after").alias("_free"))
-    )
-    last_pair = Window.partitionBy("file_id", "disk_id").orderBy(F.col("seq").desc())
-    end_links = (
-        fold_rows.withColumn("_rn", F.row_number().over(last_pair)).filter(F.col("_rn") == 1)
-        .select("file_id", "disk_id", F.col("placed_after").alias("placed0"))
+    waiting = classified.filter(F.col("_static").isNull())
+
+    asked = F.when(is_place & (F.col("size") >= 0), F.col("size")).otherwise(F.lit(0)).cast("decimal(38,0)")
+    roomy = waiting.groupBy("disk_id").agg(
+        ((F.sum(asked) <= F.min("free0")) & (F.min("stored_size") >= 0)).alias("roomy")
     )
-    new_links = (
-        stored.join(end_links, ["file_id", "disk_id"], "left_anti").unionByName(end_links).filter("placed0")
+    live = materialize(
+        waiting.select("seq", "disk_id", "file_id", is_place.alias("is_place"), "size", "stored_size", "free0")
+        .join(stored.withColumn("placed0", F.lit(True)), ["file_id", "disk_id"], "left")
+        .withColumn("placed0", F.coalesce("placed0", F.lit(False)))
+        .join(roomy, "disk_id"),
+        "placement-live",
+        partition_by=["roomy"],
     )
+    settled = materialize(_settle_by_links(live.filter("roomy")), "placement-settled")
+    outcomes = settled.unionByName(_fold_in_rounds(live.filter("NOT roomy").drop("roomy"), chunk_rows))
+
+    dynamic = waiting.select(*req.columns).join(outcomes.select("seq", "status", "effective", "freed"), "seq")
+    applied = static.unionByName(dynamic.select(*static.columns))
+
+    freed = outcomes.groupBy("disk_id").agg(F.sum("freed").alias("_freed"))
     new_disks = (
-        c.disks.join(end_free, "disk_id", "left")
-        .withColumn("free_space", F.coalesce("_free", "free_space"))
+        c.disks.join(freed, "disk_id", "left")
+        .withColumn("free_space", F.col("free_space") + F.coalesce("_freed", F.lit(0)))
         .select(*c.disks.columns)
     )
-    new = c.with_tables(file_placements=new_links.select("file_id", "disk_id"), disks=new_disks)
-    return new, applied
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    touched = outcomes.filter("closes").select("file_id", "disk_id", "placed_after")
+    new_links = stored.join(touched, ["file_id", "disk_id"], "left_anti").unionByName(
+        touched.filter("placed_after").select("file_id", "disk_id")
+    )
+    return c.with_tables(file_placements=new_links, disks=new_disks), applied
 
 
 def place_files(c: Catalog, requests: DataFrame, **kw) -> tuple[Catalog, DataFrame]:

@@ -121,9 +121,9 @@ def _overlaps(a: str, b: str) -> bool:
 
 
 def check_target(target: str, sources: list[str]) -> None:
-    """Refuse a target folder that holds, or lies inside, anything the job reads."""
+    """Refuse a target folder that holds, or lies inside, a table the job reads."""
     for src in sources:
-        if src and (_overlaps(target, src) or _overlaps(target, os.path.dirname(_normalise(src)))):
+        if src and _overlaps(target, src):
             raise ValueError(f"refusing to write to {target}: the job reads {src}")
 
 
