@@ -9,7 +9,7 @@ collects data to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from diskledger.sources.catalog import Catalog
@@ -280,3 +280,33 @@ def disk_answers_by_key(c: Catalog, keys: DataFrame) -> DataFrame:
         F.coalesce("total_ram", F.lit(0)).cast("bigint").alias("total_ram"),
         F.coalesce("is_exclusive", F.lit(False)).alias("is_exclusive"),
     )
+
+
+def last_copies_at_risk(c: Catalog, requests: DataFrame) -> DataFrame:
+    """Placed files whose every disk is named by a disk delete request, with their number of copies."""
+    doomed = requests.filter(F.col("entity") == "disk").select(F.col("entity_id").alias("disk_id")).distinct()
+    copies = (
+        c.file_placements.select("file_id", "disk_id").dropDuplicates()
+        .join(doomed.withColumn("_doomed", F.lit(True)), "disk_id", "left")
+        .groupBy("file_id")
+        .agg(F.count(F.lit(1)).alias("copies"), F.count("_doomed").alias("_doomed"))
+        .filter(F.col("copies") == F.col("_doomed"))
+    )
+    return c.files.join(copies, "file_id").select("file_id", "file_type", "size_needed", "copies")
+
+
+def free_space_by_day(disks: DataFrame, applied: DataFrame) -> DataFrame:
+    """disk_id, day, free_space_left: each disk's balance after each day of an applied placement log.
+
+    The days are read to the driver, one row for each, to give every disk a row
+    per day without joining the two.
+    """
+    by_day = applied.withColumn("day", F.to_date("requested_at"))
+    days = [F.lit(r.day) for r in by_day.select("day").distinct().orderBy("day").collect() if r.day]
+    freed = by_day.groupBy("disk_id", "day").agg(F.sum("freed").alias("freed"))
+    so_far = Window.partitionBy("disk_id").orderBy("day")
+    return (
+        disks.select("disk_id", "free_space", F.explode(F.array(*days).cast("array<date>")).alias("day"))
+        .join(freed, ["disk_id", "day"], "left")
+        .select("disk_id", "day", (F.col("free_space") + F.coalesce(F.sum("freed").over(so_far), F.lit(0))).alias("free_space_left"))
+    )

@@ -66,3 +66,19 @@ def most_available_disks(c: Catalog, k: int = 5) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
         "rank", "disk_id", "speed", "files_possible"
     )
+
+
+def fitting_files_by_key(c: Catalog, keys: DataFrame, k: int = 5) -> DataFrame:
+    """disk_id, fits, rank, file_id: both lists of fitting files, for the requested disks only.
+
+    ``fits`` is ``disk`` for the highest ids within the free space, and
+    ``disk_and_ram`` for the lowest within free space and attached RAM.
+    """
+    wanted = keys.select("disk_id").filter(F.col("disk_id").isNotNull()).distinct()
+    sub = c.with_tables(
+        disks=c.disks.join(wanted, "disk_id", "left_semi"),
+        ram_attachments=c.ram_attachments.join(wanted, "disk_id", "left_semi"),
+    )
+    by_disk = files_fitting_disk(sub, k).withColumn("fits", F.lit("disk"))
+    by_ram = files_fitting_disk_and_ram(sub, k).withColumn("fits", F.lit("disk_and_ram"))
+    return by_disk.unionByName(by_ram).select("disk_id", "fits", "rank", "file_id")

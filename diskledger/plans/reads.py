@@ -127,3 +127,19 @@ def heavy_disks(spark: SparkSession, folder: str) -> DataFrame:
 def disk_replica_groups(spark: SparkSession, folder: str) -> DataFrame:
     c = read_catalog(spark, folder)
     return _replica_groups(c.disks, c.file_placements)
+
+
+def close_files_bounded(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate volume of the close-file search by number of disks, to plan for it."""
+    c = read_catalog(spark, folder)
+    return closeness.candidate_volume(c.files, c.file_placements)
+
+
+def fitting_files_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that fit the disks named by the disk requests."""
+    return fitting.fitting_files_by_key(read_catalog(spark, folder), read_log(spark, folder, "disk_requests"))
+
+
+def last_copies_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that the requested disk deletes would leave on no disk."""
+    return analytics.last_copies_at_risk(read_catalog(spark, folder), read_log(spark, folder, "delete_requests"))

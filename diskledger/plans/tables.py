@@ -2,18 +2,20 @@
 
 Parquet folders are immutable inputs here: save and clear write to a new
 folder under the cluster's shared folder, and never over a path they read.
-Dropping works on a Spark database: the job registers the catalog as managed
-tables of a database it creates, with the two summary views, then drops views
-and tables (Spark would otherwise leave views pointing at dropped tables).
+In a Spark database the catalog is five managed tables and the two summary views.
+Views are dropped before the tables they read.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from diskledger.sources import catalog as store
+from diskledger.sources.schemas import CATALOG_TABLES, SUMMARY_VIEWS
 
 
 def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,15 +35,51 @@ def clear_catalog(spark: SparkSession, folder: str, target: str | None = None) -
     return store.clear_catalog(spark, c, target or store.new_location(spark, "clear_catalog"))
 
 
+@contextmanager
+def _database(spark: SparkSession, name: str | None) -> Iterator[str]:
+    """The named database, or a new one that is gone afterwards."""
+    if name is not None:
+        yield name
+        return
+    own = f"diskledger_{uuid.uuid4().hex[:12]}"
+    store.create_catalog_tables(spark, own, store.new_location(spark, "database"))
+    try:
+        yield own
+    finally:
+        store.drop_catalog_tables(spark, own)
+        spark.sql(f"DROP DATABASE `{own}`")
+
+
 def drop_catalog(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """object_name, present for the five tables and two views after dropping them.
 
-    Without ``database`` the job first registers the catalog from ``folder``
-    in a new database of its own, so it only ever drops what it created.
+    Without ``database`` the job drops the empty tables of a database of its own.
     """
-    if database is None:
-        database = f"diskledger_{uuid.uuid4().hex[:12]}"
-        location = store.new_location(spark, "drop_catalog")
-        store.create_catalog_tables(spark, database, location)
-        store.insert_catalog(spark, database, store.read_catalog(spark, folder))
-    return store.drop_catalog_tables(spark, database)
+    with _database(spark, database) as name:
+        return store.drop_catalog_tables(spark, name)
+
+
+def catalog_in_database(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """stage, object_name, row_count: the catalog's life in a database.
+
+    Creates the tables and views, fills them from ``folder``, creates them again
+    (which changes nothing) and clears them, counting every object's rows after
+    each stage. Without ``database`` the job works in one of its own.
+    """
+    c = store.read_catalog(spark, folder)
+    counts = []
+
+    def count(stage: str) -> None:
+        objects = {n: spark.table(f"`{name}`.`{n}`") for n in [*CATALOG_TABLES, *SUMMARY_VIEWS]}
+        counts.extend((stage, r.table_name, r.row_count) for r in store.row_counts(spark, objects).collect())
+
+    with _database(spark, database) as name:
+        store.create_catalog_tables(spark, name)
+        count("created")
+        store.insert_catalog(spark, name, c)
+        count("filled")
+        store.create_catalog_tables(spark, name)
+        count("created_again")
+        store.clear_catalog_tables(spark, name)
+        count("cleared")
+    return spark.createDataFrame(counts, "stage string, object_name string, row_count long")

@@ -14,8 +14,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diskledger.operators import attachment, checks, deletes, ingest, placement
-from diskledger.sources.catalog import Catalog, new_location, read_catalog, read_log, table_path, write_tables
+from diskledger.operators import analytics, attachment, checks, deletes, ingest, placement, rows
+from diskledger.sources.catalog import (
+    Catalog,
+    new_location,
+    read_catalog,
+    read_log,
+    read_table,
+    table_path,
+    write_tables,
+)
+from diskledger.sources.schemas import USER_REQUESTS, USERS
 
 WriteOp = Callable[[Catalog, DataFrame], tuple[Catalog, DataFrame]]
 
@@ -198,31 +207,52 @@ def delete_impact(spark: SparkSession, folder: str) -> DataFrame:
     return deletes.delete_impact(read_catalog(spark, folder), read_log(spark, folder, "delete_requests"))
 
 
-def insert_rows_checked(spark: SparkSession, folder: str) -> DataFrame:
-    """The generic checked insert, run on a caller-defined table.
+def _user_requests(spark: SparkSession, folder: str, action: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The users table, its requests with ``action``, and the paths of both."""
+    paths = [table_path(folder, "users"), table_path(folder, "user_requests")]
+    users = read_table(spark, paths[0], "users", USERS)
+    requests = read_table(spark, paths[1], "user_requests", USER_REQUESTS)
+    return users, requests.filter(F.col("action") == action), paths
 
-    The table here is a vendor directory keyed by company name: one row per
-    manufacturer named by the disk requests, with the speed it quotes. Its
-    rules are its own (a non-empty name, a positive speed), declared through a
-    :class:`~diskledger.operators.ingest.TableSpec`, and the stored rows are
-    the makers of the catalog's disks. Returns seq, company, status.
+
+def insert_rows_checked(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The generic checked insert, on a table that is not the catalog's: users.
+
+    The table's columns, key and rules come from a
+    :class:`~diskledger.operators.ingest.TableSpec`. The new users table and the
+    outcomes (seq, id, status) are written under ``target``.
     """
-    c = read_catalog(spark, folder)
+    users, requests, paths = _user_requests(spark, folder, "insert")
     spec = ingest.TableSpec(
-        columns=["company", "speed"],
-        key=["company"],
-        int32_columns=["speed"],
-        rules={
-            "company_named": lambda: F.col("company").isNull() | (F.length(F.trim(F.col("company"))) > 0),
-            "speed_positive": lambda: F.col("speed").isNull() | (F.col("speed") > 0),
-        },
-    )
-    stored = c.disks.groupBy(F.col("manufacturing_company").alias("company")).agg(F.max("speed").alias("speed"))
-    requests = read_log(spark, folder, "disk_requests").select(
-        "seq", F.col("manufacturing_company").alias("company"), "speed", "requested_at"
+        columns=["id", "name"],
+        key=["id"],
+        int32_columns=["id"],
+        rules={"name_not_blank": lambda: F.col("name").isNull() | (F.length(F.trim(F.col("name"))) > 0)},
     )
-    _, applied = ingest.insert_checked(stored, requests, spec)
-    return applied.select("seq", "company", "status")
+    table, applied = ingest.insert_checked(users, requests, spec)
+    out = target or new_location(spark, "insert_rows_checked")
+    write_tables({"users": table, "outcomes": applied.select("seq", "id", "status")}, out, paths)
+    return spark.read.parquet(table_path(out, "outcomes"))
+
+
+def delete_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The generic keyed delete, on users: for good, or as a dry run where the request says so.
+
+    The new users table and the outcomes (seq, id, affected_rows) are written
+    under ``target``.
+    """
+    users, requests, paths = _user_requests(spark, folder, "delete")
+    table, applied = rows.delete_rows(users, requests, "id")
+    out = target or new_location(spark, "delete_rows")
+    write_tables({"users": table, "outcomes": applied.select("seq", "id", "affected_rows")}, out, paths)
+    return spark.read.parquet(table_path(out, "outcomes"))
+
+
+def disk_fill_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Free space left on every disk after each day of the placement log."""
+    c = read_catalog(spark, folder)
+    _, applied = placement.apply_placement_log(c, read_log(spark, folder, "placement_requests"))
+    return analytics.free_space_by_day(c.disks, applied)
 
 
 def _logs(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:

@@ -98,3 +98,7 @@ STATUSES = [OK, NOT_EXISTS, ALREADY_EXISTS, ERROR, BAD_PARAMS]
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
+
+# A table outside the catalog, with the log of requests to insert and delete its rows.
+USERS = _struct(("id", L), ("name", S))
+USER_REQUESTS = _log(("action", S), ("id", L), ("name", S), ("persistent", T.BooleanType()))

@@ -18,7 +18,7 @@ def sql_text(module: str, name: str) -> str:
 
 def run_duckdb(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for t in CATALOG_TABLES + LOG_TABLES:
+    for t in [*CATALOG_TABLES, *LOG_TABLES, "users", "user_requests"]:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/**' )" if os.path.isdir(path)

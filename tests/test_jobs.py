@@ -4,16 +4,29 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import timedelta
 
+import pandas as pd
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from diskledger.operators import checks
 from diskledger.plans import nightly, tables, writes
-from diskledger.sources.catalog import SchemaMismatch, new_location, read_catalog, read_log, save_catalog, table_path
-from diskledger.sources.schemas import CATALOG_TABLES
+from diskledger.sources.catalog import (
+    SchemaMismatch,
+    catalog_objects,
+    create_catalog_tables,
+    new_location,
+    read_catalog,
+    read_log,
+    save_catalog,
+    table_path,
+)
+from diskledger.sources.schemas import CATALOG_KEYS, CATALOG_TABLES, SUMMARY_VIEWS
 from diskledger.streaming import request_rate_by_hour, stream_file_ingest, stream_placement_requests
+from tests.sequential_model import NIGHTLY_ORDER, Model
 
 
 def rows(df, cols=None):
@@ -52,10 +65,69 @@ def test_clear_and_drop_are_repeatable(spark, sf001):
     cleared = tables.clear_catalog(spark, sf001)
     assert {r.row_count for r in cleared.collect()} == {0}
     db = "diskledger_test_drop"
-    tables.drop_catalog(spark, sf001, database=db)
-    twice = tables.drop_catalog(spark, sf001, database=db)
-    assert {r.present for r in twice.collect()} == {False}
-    assert twice.count() == 7
+    create_catalog_tables(spark, db, new_location(spark, "test_drop"))
+    assert {r.present for r in catalog_objects(spark, db).collect()} == {True}
+    for _ in range(2):
+        dropped = tables.drop_catalog(spark, sf001, database=db)
+        assert [r.present for r in dropped.collect()] == [False] * 7
+    databases = len(spark.catalog.listDatabases())
+    tables.drop_catalog(spark, sf001)
+    assert len(spark.catalog.listDatabases()) == databases
+
+
+def test_catalog_in_database_keeps_rows_until_cleared(spark, sf001):
+    got = {(r.stage, r.object_name): r.row_count for r in tables.catalog_in_database(spark, sf001).collect()}
+    c = read_catalog(spark, sf001)
+    stored = {t: c.table(t).count() for t in CATALOG_TABLES}
+    stored |= dict.fromkeys(SUMMARY_VIEWS, stored["disks"])
+    want = {}
+    for stage, filled in [("created", 0), ("filled", 1), ("created_again", 1), ("cleared", 0)]:
+        want |= {(stage, name): n * filled for name, n in stored.items()}
+    assert got == want
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_nightly_changes_equal_one_request_at_a_time(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    model = Model.from_folder(folder)
+    before = {t: set(r) for t, r in model.table_rows().items()}
+    for log in NIGHTLY_ORDER:
+        model.apply(log, pd.read_parquet(f"{folder}/{log}.parquet"))
+    after = {t: set(r) for t, r in model.table_rows().items()}
+    want = {}
+    for t in CATALOG_TABLES:
+        width = len(CATALOG_KEYS[t])
+        old, new = ({r[:width]: r for r in rows_[t]} for rows_ in (before, after))
+        for key in old.keys() | new.keys():
+            if old.get(key) != new.get(key):
+                change = "added" if key not in old else "removed" if key not in new else "changed"
+                want[t, *(key if width == 2 else (*key, 0))] = change
+    got = nightly.catalog_changes(spark, folder).collect()
+    assert {(r.table_name, r.id, r.linked_disk_id): r.change for r in got} == want
+    assert len(got) == len(want)
+
+
+def test_each_night_starts_from_the_catalog_published_last(spark, sf001, tmp_path):
+    # The catalog with the first two days of its logs.
+    for t in CATALOG_TABLES:
+        shutil.copyfile(table_path(sf001, t), tmp_path / f"{t}.parquet")
+    logs = {n: pq.read_table(table_path(sf001, n)) for n in NIGHTLY_ORDER}
+    end = min(pc.min(log["requested_at"]).as_py() for log in logs.values()).date() + timedelta(days=2)
+    for n, log in logs.items():
+        pq.write_table(log.filter(pc.less(log["requested_at"].cast("date32"), end)), tmp_path / f"{n}.parquet")
+
+    folder, publish = str(tmp_path), new_location(spark, "test_nights")
+    got = {(r.log, r.seq): (r.night, r.status) for r in nightly.week_of_nightly_updates(spark, folder, publish).collect()}
+    logs = {n: pd.read_parquet(f"{folder}/{n}.parquet") for n in NIGHTLY_ORDER}
+    model = Model.from_folder(folder)
+    want = {}
+    for night in sorted({d for log in logs.values() for d in log["requested_at"].dt.date}):
+        for name, log in logs.items():
+            done = model.apply(name, log[log["requested_at"].dt.date == night])
+            want |= {(name, seq): (night, status) for seq, status in done.items()}
+    assert got == want
+    last = read_catalog(spark, f"{publish}/{night}/catalog")
+    assert {t: sorted(set(rows(last.table(t)))) for t in CATALOG_TABLES} == model.table_rows()
 
 
 def test_quarantine_splits_every_request_once(spark, odd):

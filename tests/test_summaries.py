@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from diskledger.operators import ingest
 from diskledger.plans import reads, writes
-from diskledger.sources.catalog import read_log
+from diskledger.sources.catalog import new_location
 from tests.sequential_model import Model
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
@@ -149,8 +149,47 @@ def test_checked_insert_into_a_caller_table(spark):
     assert sorted(tuple(r) for r in table.collect()) == [("Acme", 5), ("Bolt", 3)]
 
 
-def test_insert_rows_checked_job_gives_one_status_per_request(spark, sf001):
-    out = writes.insert_rows_checked(spark, sf001)
-    log = read_log(spark, sf001, "disk_requests")
-    assert out.count() == log.select("seq").distinct().count()
-    assert {r.status for r in out.collect()} <= {"OK", "ALREADY_EXISTS", "BAD_PARAMS", "ERROR"}
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_inserts_and_deletes_leave_the_users_they_report(spark, name):
+    folder = folder_of(name)
+    users = pd.read_parquet(f"{folder}/users.parquet")
+    requests = pd.read_parquet(f"{folder}/user_requests.parquet").drop_duplicates("seq").sort_values("seq")
+
+    target = new_location(spark, "test_insert")
+    got = {r.seq: r.status for r in writes.insert_rows_checked(spark, folder, target).collect()}
+    ids, want = set(users["id"]), {}
+    for r in requests[requests["action"] == "insert"].itertuples():
+        if pd.notna(r.id) and not -(2**31) <= r.id < 2**31:
+            want[r.seq] = "ERROR"
+        elif pd.isna(r.id) or pd.isna(r.name) or not r.name.strip(" "):
+            want[r.seq] = "BAD_PARAMS"
+        else:
+            want[r.seq] = "ALREADY_EXISTS" if r.id in ids else "OK"
+            ids.add(r.id)
+    assert got == want
+    assert {r.id for r in spark.read.parquet(f"{target}/users.parquet").collect()} == ids
+
+    target = new_location(spark, "test_delete")
+    out = writes.delete_rows(spark, folder, target).join(
+        spark.createDataFrame([(int(r.seq), r.persistent is not False) for r in requests.itertuples()], "seq long, lasting boolean"),
+        "seq",
+    )
+    removed = out.filter("lasting").agg(F.sum("affected_rows")).first()[0]
+    assert removed and spark.read.parquet(f"{target}/users.parquet").count() == len(users) - removed
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_forecast_ends_with_the_written_balances(spark, name):
+    folder = folder_of(name)
+    model = Model.from_folder(folder)
+    log = pd.read_parquet(f"{folder}/placement_requests.parquet").drop_duplicates("seq").sort_values("seq")
+    days = sorted(set(log["requested_at"].dt.date))
+    freed = defaultdict(int)
+    stored = {d: v[2] for d, v in model.disks.items()}
+    for i in range(len(log)):
+        disk, day = log["disk_id"].iloc[i], log["requested_at"].iloc[i].date()
+        before = model.disks[disk][2] if disk in stored else 0
+        model.apply("placement_requests", log.iloc[i : i + 1])
+        freed[disk, day] += (model.disks[disk][2] if disk in stored else 0) - before
+    got = {(r.disk_id, r.day): r.free_space_left for r in writes.disk_fill_forecast(spark, folder).collect()}
+    assert got == {(d, day): free + sum(freed[d, e] for e in days if e <= day) for d, free in stored.items() for day in days}
