@@ -162,7 +162,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         return pd.Series([t[:end] for t, end in zip(texts, ends)], dtype=str)
 
     whole = numbered.join(reads.filter("__words = size").select("__row"), "__row")
-    part = numbered.join(reads.filter("__words < size").select("__row", "__words"), "__row")
+    # One document of a source at most, so that no text is shuffled for it.
+    part = numbered.join(F.broadcast(reads.filter("__words < size").select("__row", "__words")), "__row")
     part = part.withColumn("text", first_words("text", "__words"))
     if "n_chars" in docs.columns:
         part = part.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
