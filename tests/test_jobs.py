@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import shutil
+from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pandas as pd
 import pyarrow.compute as pc
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from diskledger.operators import checks
 from diskledger.plans import nightly, tables, writes
 from diskledger.sources.catalog import (
+    Catalog,
     SchemaMismatch,
     catalog_objects,
     create_catalog_tables,
@@ -24,9 +27,10 @@ from diskledger.sources.catalog import (
     save_catalog,
     table_path,
 )
-from diskledger.sources.schemas import CATALOG_KEYS, CATALOG_TABLES, SUMMARY_VIEWS
+from diskledger.sources.schemas import CATALOG_KEYS, CATALOG_SCHEMAS, CATALOG_TABLES, SUMMARY_VIEWS
 from diskledger.streaming import request_rate_by_hour, stream_file_ingest, stream_placement_requests
 from tests.sequential_model import NIGHTLY_ORDER, Model
+from tests.test_writes import CASES
 
 
 def rows(df, cols=None):
@@ -161,6 +165,54 @@ def test_integrity_report_counts_odd_repeats(spark, odd):
     assert report[("files", "not_null")] == 0
 
 
+def test_integrity_report_counts_every_fault(spark):
+    """A catalog made up for the test, with faults of every kind."""
+    big = 2**31
+    stored = {
+        "files": [(1, "a", 5), (1, "a", 5), (2, None, 3), (-3, "b", -1), (4, "c", big)],
+        "disks": [(1, "c", 1, 10, 1)] * 3 + [(2, "c", 0, 10, 1), (3, None, 1, 10, 1), (4, "c", 1, big, 1), (5, "c", 1, -1, 0)],
+        "rams": [(1, 4, "c"), (-2, 4, "c"), (3, 4, None), (4, big, "c"), (5, big, "c")],
+        "file_placements": [(1, 1), (1, 1), (9, 1), (1, 9), (big, 1)],
+        "ram_attachments": [(1, 1), (-2, 2), (8, 8)],
+    }
+    made = {
+        t: spark.createDataFrame(r, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CATALOG_SCHEMAS[t].fields))
+        for t, r in stored.items()
+    }
+    want = {
+        "files": {"not_null": 1, "int_range": 1, "rules": 1, "unique": 1},
+        "disks": {"not_null": 1, "int_range": 1, "rules": 2, "unique": 2},
+        "rams": {"not_null": 1, "int_range": 2, "rules": 1, "unique": 0},
+        "file_placements": {"not_null": 0, "int_range": 1, "unique": 1, "foreign_keys": 3},
+        "ram_attachments": {"not_null": 0, "int_range": 0, "unique": 0, "foreign_keys": 1},
+    }
+    got = rows(checks.catalog_integrity_report(Catalog(**made)))
+    assert got == sorted((t, check, n) for t, found in want.items() for check, n in found.items())
+
+
+def test_status_summary_equals_one_request_at_a_time(spark, odd):
+    want = {}
+    for name, log, _, only in CASES:
+        if name in writes.SUMMARISED:
+            requests = pd.read_parquet(f"{odd}/{log}.parquet")
+            requests = requests[requests[only[0]] == only[1]] if only else requests
+            done = Counter(Model.from_folder(odd).apply(log, requests).values())
+            want |= {(name, status): n for status, n in done.items()}
+    got = writes.status_summary(spark, odd).collect()
+    assert {(r.operation, r.status): r.requests for r in got} == want and len(got) == len(want)
+
+
+def test_delivered_logs_are_written_once_per_request_in_order(spark, odd):
+    target = new_location(spark, "test_deliveries")
+    writes.dedupe_deliveries(spark, odd, target)
+    for log in writes.ALL_LOGS:
+        path = table_path(target, log)
+        parts = sorted(Path(path.removeprefix("file:")).glob("part-*.parquet"))
+        seqs = [s for part in parts for s in pq.read_table(part, columns=["seq"])["seq"].to_pylist()]
+        assert seqs == sorted(set(seqs))
+        assert rows(spark.read.parquet(path)) == rows(read_log(spark, odd, log).dropDuplicates(["seq"]))
+
+
 def test_resume_after_stop_equals_one_run(spark, sf001):
     whole_at = new_location(spark, "test_nightly_whole")
     whole_cat, whole = nightly.run_nightly(spark, sf001, whole_at)
@@ -200,13 +252,28 @@ def test_stream_placements_equal_batch(spark, sf001, tmp_path):
     source = _split_log(spark, sf001, "placement_requests", 5, str(tmp_path / "arrivals"))
     location = new_location(spark, "test_stream_placements")
     got = stream_placement_requests(spark, sf001, source=source, location=location, max_files=2)
+    again = stream_placement_requests(spark, sf001, source=source, location=location, max_files=2)
     want = writes.apply_placement_log(spark, sf001)
-    assert rows(got) == rows(want)
+    assert rows(got) == rows(want) == rows(again)
+    model = Model.from_folder(sf001)
+    model.apply("placement_requests", pd.read_parquet(f"{sf001}/placement_requests.parquet"))
+    results = list(Path(location.removeprefix("file:")).glob("result-*"))
+    assert len(results) == 2
+    for result in results:
+        for t in ("disks", "file_placements"):
+            assert sorted(set(rows(spark.read.parquet(table_path(str(result), t))))) == model.table_rows()[t]
 
 
 def test_request_rate_counts_every_request_once(spark, sf001, tmp_path):
-    source = _split_log(spark, sf001, "placement_requests", 8, str(tmp_path / "arrivals"))
-    got = request_rate_by_hour(spark, sf001, source=source, max_files=1)
+    arrivals = Path(_split_log(spark, sf001, "placement_requests", 8, str(tmp_path / "arrivals")))
+    source, location = tmp_path / "source", new_location(spark, "test_request_rate")
+    source.mkdir()
+    parts = sorted(arrivals.iterdir())
+    # The stream stops after five files and goes on from there when the others have come.
+    for some in (parts[:5], parts[5:]):
+        for part in some:
+            shutil.copy2(part, source)
+        got = request_rate_by_hour(spark, sf001, source=str(source), location=location, max_files=1)
     log = read_log(spark, sf001, "placement_requests").dropDuplicates(["seq"])
     want = log.groupBy(
         F.date_trunc("hour", F.col("requested_at").cast("timestamp")).alias("window_start"), "action"
