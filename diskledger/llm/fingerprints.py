@@ -6,8 +6,10 @@ no borders but those next to it. A section's digest is that of its paragraphs'
 digests, and the root that of the sections'. Equal roots mean equal texts; where
 roots differ, only the differing sections have to be followed down.
 
-Below the paragraphs, each run of up to four words leaves a short print. The
-prints tell how much two texts have in common, also inside long paragraphs.
+Below the paragraphs, each short run of words leaves a print. A run ends after a
+word whose hash says so, about every fourth, so words that are added or removed
+change the prints next to them only. The prints tell how much two texts have in
+common, also inside long paragraphs.
 """
 
 from __future__ import annotations
@@ -15,8 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PIECE = r"(?:\S{1,64}+\s*+){1,4}+|\s++"
-_PRINT = 6  # hexadecimal digits of a piece's print
+# A word with the white space after it. Longer stretches without white space are cut after certain characters.
+_ENDS = r"aeiouAEIOU048\x{80}-\x{10FFFF}"
+_WORD = rf"\S{{1,32}}+(?!\S)\s*+|[^\s{_ENDS}]{{0,63}}+[{_ENDS}]\s*+|\S{{1,64}}+\s*+|\s++"
+# Hashes of words up to one that ends in 0, 4, 8 or C. Where the same few words repeat without
+# such a one, a run ends after 13: a prime, so that its runs begin at each of these words in turn.
+_RUN = r"(?:[0-9A-F]*[^048C ] ){0,12}[0-9A-F]+ "
+_PRINT = 6  # hexadecimal digits of a run's print
 
 
 def _paragraphs(text: Column) -> Column:
@@ -50,9 +57,11 @@ def changed_paragraphs(tree: Column, other: Column) -> Column:
 
 
 def prints(text: Column) -> Column:
-    """A number of 24 bits for each run of up to four words, in order."""
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PIECE), F.lit(0))
-    return F.transform(pieces, lambda p: F.crc32(p.cast("binary")).bitwiseAND(0xFFFFFF).cast("int"))
+    """A number of 24 bits for each run of words, in order."""
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), F.lit(0))
+    hashes = F.array_join(F.transform(words, lambda w: F.concat(F.hex(F.crc32(w.cast("binary"))), F.lit(" "))), "")
+    runs = F.regexp_extract_all(hashes, F.lit(_RUN), F.lit(0))
+    return F.transform(runs, lambda r: F.crc32(r.cast("binary")).bitwiseAND(0xFFFFFF).cast("int"))
 
 
 def fingerprint(text: Column, pieces: Column) -> Column:

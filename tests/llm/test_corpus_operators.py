@@ -122,6 +122,19 @@ def test_fingerprints_tell_equal_texts_and_edits(spark):
     assert trees.select(fingerprints.changed_paragraphs(F.col("e"), F.col("t"))).first()[0] == [30]
 
 
+def test_fingerprints_stay_alike_when_words_are_added_or_removed(spark):
+    rng = np.random.default_rng(6)
+    text = words(rng, 400)
+    letters, signs = "".join(rng.choice(list("abcdefgh"), 3000)), "".join(chr(0x4E00 + int(c)) for c in rng.integers(0, 3000, 1000))
+    pairs = [(text, "new " + text), (text, text.split(" ", 1)[1]), (text, text[:1200] + "new " + text[1200:])]
+    pairs += [(t, "new " + t) for t in ("la " * 400, "one two three four " * 100, "to be or not " * 100)]
+    pairs += [(t, "x" + t) for t in (letters, signs)]
+    rows = spark.createDataFrame([(i, a, b, words(rng, 400)) for i, (a, b) in enumerate(pairs)], "doc_id long, text string, edited string, next_text string")
+    out = fingerprints.fingerprint_versions(rows).orderBy("doc_id").collect()
+    assert all(r.near_edited > 0.95 for r in out[:3] + out[6:]) and all(r.near_edited > 0.6 for r in out[3:6])
+    assert all(r.near_next < 0.05 for r in out)
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 24))
