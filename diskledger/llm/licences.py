@@ -1,17 +1,18 @@
 """Licence wordings in documents, also when slightly changed.
 
-Every wording is cut into runs of three words; of each four neighbouring runs,
-the one with the smallest hash is kept (winnowing) in an index from run to its
-places. All runs of a document are looked up there. Hits near one diagonal of
-(place in the document, place in the wording) make a candidate, and an alignment
-within a band around that diagonal says how many of the wording's words are there
-in order, and where.
+An index leads from every run of three words of the wordings to its places. All
+runs of a document are looked up there. Hits near one diagonal
+of (place in the document, place in the wording) make a candidate, if enough of the
+wording's words are there in any order. An alignment within a band around that
+diagonal says how many of them are there in order, and where.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
@@ -22,31 +23,61 @@ from diskledger.llm.licence_texts import LICENCE_TEXTS
 from diskledger.llm.words import LETTERS_ONLY, run_hashes, slices, word_hashes
 
 RUN = 3
-WINDOW = 4
 COVERAGE = 0.8
 
 
 @dataclass(frozen=True)
 class LicenceIndex:
-    """Names and words of the wordings; selected runs, sorted by hash, with wording and place."""
+    """Names and words of the wordings; their runs, sorted by hash, with wording and place.
+
+    ``known`` has every word of the wordings once, ``counts`` how often each
+    wording has each of them, with a last column for all other words.
+    """
 
     names: list[str]
     words: list[np.ndarray]
+    lengths: list[int]
     runs: np.ndarray
     wording: np.ndarray
     place: np.ndarray
+    known: np.ndarray
+    counts: np.ndarray
 
     @staticmethod
-    def build(texts: list[tuple[str, str]]) -> LicenceIndex:
-        words, kept = [], []
-        for n, (_, text) in enumerate(texts):
+    def build(texts: list[tuple[str, str]], coverage: float = COVERAGE) -> LicenceIndex:
+        words, lengths, runs, places = [], [], [], []
+        for _, text in texts:
             own, owner, _ = word_hashes([text], LETTERS_ONLY)
-            runs, at = run_hashes(own, owner, RUN)
+            lengths.append(RUN)
+            hashes, at = run_hashes(own, owner, lengths[-1])
             words.append(own)
-            windows = range(max(1, len(runs) - WINDOW + 1))
-            kept += [(int(runs[i]), n, int(at[i])) for i in {w + int(np.argmin(runs[w : w + WINDOW])) for w in windows}]
-        runs, wording, place = zip(*sorted(kept))
-        return LicenceIndex([name for name, _ in texts], words, np.array(runs, np.uint64), np.array(wording), np.array(place))
+            runs.append(hashes)
+            places.append(at)
+        wording = np.repeat(np.arange(len(texts)), [len(r) for r in runs])
+        order = np.argsort(np.concatenate(runs), kind="stable")
+        known = np.unique(np.concatenate(words))
+        counts = np.stack([np.bincount(np.searchsorted(known, own), minlength=len(known) + 1) for own in words]).astype(np.int32)
+        return LicenceIndex(
+            [name for name, _ in texts], words, sorted(set(lengths)), np.concatenate(runs)[order], wording[order], np.concatenate(places)[order], known, counts
+        )
+
+    def number(self, words: np.ndarray) -> np.ndarray:
+        """The place of each word in ``known``, or its length for other words."""
+        at = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
+        return np.where(self.known[at] == words, at, len(self.known))
+
+    def hits(self, words: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """Rows of text, wording and diagonal: one column for every run that ``words`` and a wording share."""
+        found = []
+        for length in self.lengths:
+            runs, at = run_hashes(words, owner, length)
+            low = np.searchsorted(self.runs, runs)
+            hit = np.flatnonzero(self.runs[np.minimum(low, len(self.runs) - 1)] == runs)
+            many = np.searchsorted(self.runs, runs[hit], side="right") - low[hit]
+            entry = np.arange(many.sum()) + np.repeat(low[hit] - np.cumsum(many) + many, many)
+            first = np.repeat(at[hit], many)
+            found.append(np.stack([owner[first], self.wording[entry], first - self.place[entry]]))
+        return np.concatenate(found, axis=1)
 
 
 def align(wording: np.ndarray, words: np.ndarray, first: int, last: int) -> tuple[int, int, int]:
@@ -82,41 +113,68 @@ def align(wording: np.ndarray, words: np.ndarray, first: int, last: int) -> tupl
     return matched, begin, end
 
 
+def _band(words: int) -> int:
+    return 2 + words // 10
+
+
+def _candidates(words: np.ndarray, owner: np.ndarray, index: LicenceIndex, coverage: float) -> list[tuple[int, int, int]]:
+    """(text, wording, diagonal) in order, without those around which too few of the wording's words stand."""
+    text, wording, diagonal = index.hits(words, owner)
+    number = index.number(words)
+    first, last = np.searchsorted(owner, text), np.searchsorted(owner, text, side="right")
+    size = np.array([len(w) for w in index.words])
+    begin = np.clip(diagonal - _band(size[wording]), first, last)
+    end = np.clip(diagonal + size[wording] + 2 * _band(size[wording]), first, last)
+    likely = end - begin >= coverage * size[wording] - 1e-9
+    for n in np.unique(wording[likely]):
+        some = np.flatnonzero(likely & (wording == n))
+        there = np.concatenate(([0], np.cumsum(index.counts[n][number] > 0)))
+        likely[some] = there[end[some]] - there[begin[some]] >= coverage * size[n] - 1e-9
+    out, previous = [], None
+    for k in np.flatnonzero(likely)[np.lexsort((diagonal[likely], wording[likely], text[likely]))]:
+        at = (int(text[k]), int(wording[k]), int(diagonal[k]))
+        if previous and previous[:2] == at[:2] and at[2] <= previous[2] + _band(int(size[at[1]])):
+            continue  # the alignment around the earlier diagonal has seen it
+        previous = at
+        held = np.bincount(number[begin[k] : end[k]], minlength=len(index.known) + 1)
+        if np.minimum(held, index.counts[at[1]]).sum() >= coverage * size[at[1]] - 1e-9:
+            out.append(at)
+    return out
+
+
+def _family(licence: str) -> str:
+    """A licence's name without its version."""
+    return re.sub(r"-\d+(\.\d+)*$", "", licence)
+
+
 def find_licences(texts: list[str], index: LicenceIndex, coverage: float = COVERAGE) -> list[tuple]:
     """(text index, licence, coverage, start, end) of every wording found; offsets are code points."""
     out = []
     for offset, some in slices(texts):
         words, owner, byte = word_hashes(some, LETTERS_ONLY)
-        runs, at = run_hashes(words, owner, RUN)
-        low = np.searchsorted(index.runs, runs)
-        hit = np.flatnonzero(index.runs[np.minimum(low, len(index.runs) - 1)] == runs)
-        high = np.searchsorted(index.runs, runs[hit], side="right")
-        hits = sorted(
-            (int(owner[at[h]]), int(index.wording[k]), int(at[h]) - int(index.place[k]))
-            for h, top in zip(hit, high)
-            for k in range(low[h], top)
-        )
-        found, previous = [], None
-        for text, n, diagonal in hits:
+        found = []
+        for text, n, diagonal in _candidates(words, owner, index, coverage):
             wording = index.words[n]
-            band = 2 + len(wording) // 10
-            if previous and previous[:2] == (text, n) and diagonal <= previous[2] + band:
-                continue  # the alignment around the earlier diagonal has seen it
-            previous = (text, n, diagonal)
+            band = _band(len(wording))
             first, last = np.searchsorted(owner, [text, text + 1])
             matched, begin, end = align(wording, words[first:last], diagonal - int(first) - band, diagonal - int(first) + 2 * band)
-            if matched >= coverage * len(wording):
-                found.append((text, -matched, n, int(first) + begin, int(first) + end))
+            if matched >= coverage * len(wording) - 1e-9:
+                # Words that are missing count against a wording, or one that has another inside would always win.
+                found.append((text, len(wording) - 2 * matched, n, int(first) + begin, int(first) + end, matched))
         taken: list[tuple[int, int]] = []
-        for text, matched, n, begin, end in sorted(found):
+        found.sort()
+        for i, (text, score, n, begin, end, matched) in enumerate(found):
             if any(begin <= b and a <= end for a, b in taken):
                 continue  # part of a longer wording, or the same place again
             taken.append((begin, end))
+            rivals = takewhile(lambda x: x[:2] == (text, score), found[i + 1 :])
+            if any(begin <= x[4] and x[3] <= end and _family(index.names[x[2]]) != _family(index.names[n]) for x in rivals):
+                continue  # what is left of the wording fits different licences: the name itself is missing
             raw = some[text].encode("utf-8", "replace")
             start, last = int(byte[begin]), int(byte[end])
             while last < len(raw) and LETTERS_ONLY[raw[last]] != 32:
                 last += 1
-            share = -matched / len(index.words[n])
+            share = matched / len(index.words[n])
             out.append((offset + text, index.names[n], share, len(raw[:start].decode()), len(raw[:last].decode())))
     return out
 
@@ -125,10 +183,11 @@ def scan_licences(docs: DataFrame, texts: list[tuple[str, str]] = LICENCE_TEXTS,
     """One row per document: doc_id, licences: array of (licence, coverage, start, end) in the order of their places.
 
     ``coverage`` is the share of a wording's words that must be there in order.
-    Case and signs do not matter. Of overlapping wordings the one with the most
-    words counts. A null or empty text has none.
+    Case and signs do not matter. Of overlapping wordings the one counts that has
+    the most words there, less those that it misses. Where a changed line fits
+    different licences equally well, it names none. A null or empty text has none.
     """
-    held = docs.sparkSession.sparkContext.broadcast(LicenceIndex.build(texts))
+    held = docs.sparkSession.sparkContext.broadcast(LicenceIndex.build(texts, coverage))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:

@@ -166,6 +166,22 @@ def test_licences_are_found_also_when_changed(spark):
     assert out[2][0].licence == "MIT" and 0.9 < out[2][0].coverage < 1 and out[3] == out[4] == []
 
 
+def found_licences(texts):
+    found = [[] for _ in texts]
+    for text, name, share, start, end in licences.find_licences(texts, licences.LicenceIndex.build(licences.LICENCE_TEXTS)):
+        found[text].append((name, share, start, end))
+    return found
+
+
+def test_every_licence_gets_its_own_name_and_whole_span():
+    texts = [(name, " ".join(text.split())) for name, text in licences.LICENCE_TEXTS]
+    names = {name for name, _ in texts}
+    assert {"AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC", "Apache-2.0"} <= names
+    for (name, text), found in zip(texts, found_licences(["Some words. " + text + " Other words." for _, text in texts])):
+        assert [(n, share) for n, share, _, _ in found] == [(name, 1.0)]
+        assert found[0][2] <= 14 and found[0][3] >= len(text) + 8
+
+
 def test_toxic_words_are_learned_from_document_labels(spark):
     rng = np.random.default_rng(4)
     rows = []
