@@ -1,7 +1,8 @@
 """Licence wordings in documents, also when slightly changed.
 
 An index leads from every run of three words of the wordings to its places. All
-runs of a document are looked up there. Hits near one diagonal
+runs of a document are looked up there. Wordings so short that the changes allowed
+could touch each of these runs are indexed by shorter ones. Hits near one diagonal
 of (place in the document, place in the wording) make a candidate, if enough of the
 wording's words are there in any order. An alignment within a band around that
 diagonal says how many of them are there in order, and where.
@@ -26,6 +27,12 @@ RUN = 3
 COVERAGE = 0.8
 
 
+def run_length(words: int, coverage: float) -> int:
+    """The longest run, up to ``RUN``, of which one stays whole wherever the words that may be missing stand."""
+    missing = int((1 - coverage) * words + 1e-9)
+    return next((n for n in range(RUN, 1, -1) if words - n + 1 > n * missing), 1)
+
+
 @dataclass(frozen=True)
 class LicenceIndex:
     """Names and words of the wordings; their runs, sorted by hash, with wording and place.
@@ -48,7 +55,7 @@ class LicenceIndex:
         words, lengths, runs, places = [], [], [], []
         for _, text in texts:
             own, owner, _ = word_hashes([text], LETTERS_ONLY)
-            lengths.append(RUN)
+            lengths.append(run_length(len(own), coverage))
             hashes, at = run_hashes(own, owner, lengths[-1])
             words.append(own)
             runs.append(hashes)

@@ -182,6 +182,16 @@ def test_every_licence_gets_its_own_name_and_whole_span():
         assert found[0][2] <= 14 and found[0][3] >= len(text) + 8
 
 
+def test_short_notices_are_found_with_any_one_word_changed():
+    lines = {"Licensed under CC BY 4 0": "CC-BY-4.0", "Released under the MIT License": "MIT", "Licensed under the MIT License": "MIT"}
+    cases = []
+    for line, name in lines.items():
+        own = line.split()
+        # Without the one word that names it, a line could mean any licence.
+        cases += [(" ".join(["so", *own[:i], "changed", *own[i + 1 :], "and"]), [name] if own[i] != "MIT" else []) for i in range(len(own))]
+    assert [[n for n, *_ in found] for found in found_licences([text for text, _ in cases])] == [names for _, names in cases]
+
+
 def test_toxic_words_are_learned_from_document_labels(spark):
     rng = np.random.default_rng(4)
     rows = []
