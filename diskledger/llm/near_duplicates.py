@@ -1,11 +1,12 @@
-"""Near-duplicate documents by ProbMinHash over weighted word shingles.
+"""Near-duplicate documents by ProbMinHash over word shingles.
 
 1. Equal texts are counted once: the first document of each text stands for all.
 2. Every text gets a signature. Each of its shingles sends "arrivals" at random
    times, the faster the greater its weight; a register keeps the shingle that
-   arrived first. Two signatures agree in a register with the probability
-   Jaccard similarity of their weighted shingles. Arrivals later than every
-   register's first one cannot matter, so a text stops there.
+   arrived first. All shingles weigh the same, however often they repeat, so two
+   signatures agree in a register with the Jaccard similarity that makes a link.
+   Arrivals later than every register's first one cannot matter, so a text stops
+   there.
 3. Texts that agree in all registers of a band share a bucket. Each bucket's
    texts are compared with one of them, which joins most copies. What is still
    apart in a bucket is compared across its groups: pair by pair in a small
@@ -75,8 +76,8 @@ def text_buckets(texts: list[str], words: int = WORDS, bands: int = BANDS, rows:
     """One row per text: the bucket of each band, as 64-bit integers."""
     out = np.empty((len(texts), bands), np.int64)
     for begin, some in slices(texts):
-        text, shingle, count = shingles(some, words)
-        kept = signatures(text, shingle, 1 + np.log(count), len(some), bands * rows)
+        text, shingle, _ = shingles(some, words)
+        kept = signatures(text, shingle, np.ones(len(text)), len(some), bands * rows)
         with np.errstate(over="ignore"):
             bucket = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(some), bands))
             for row in range(rows):

@@ -52,6 +52,14 @@ def test_near_duplicates_match_brute_force(docs):
     assert {k: v for k, v in got.items() if k is not None} == label
 
 
+def test_texts_that_repeat_a_passage_share_a_bucket():
+    rng = np.random.default_rng(3)
+    for _ in range(40):
+        own = words(rng, 400).split()
+        once, often = near_duplicates.text_buckets([" ".join(own), " ".join(own[:130] * 100 + own[130:])])
+        assert (once == often).any()
+
+
 def test_one_document_of_each_class_stays_with_its_columns(docs):
     kept = near_duplicates.without_near_duplicates(docs)
     assert kept.columns == docs.columns
