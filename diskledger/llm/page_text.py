@@ -26,9 +26,13 @@ from pyspark.sql import functions as F
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    # Formulas stand inside sentences.
+    + "math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom".split()
+    + "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-NO_TEXT = frozenset("head script style template noscript svg math iframe object canvas".split())
+NO_TEXT = frozenset("head script style template noscript svg iframe object canvas".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 
 # Where a page's main text stands, and what stands around it: (tag, class or id).
 TEXT_PLACES = [
@@ -62,7 +66,7 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, tuple[str, ...]]] = []
         self.text: list[str] = []
         self.silent = self.linked = 0
-        self.in_link = False
+        self.in_link = self.in_note = False
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []
 
     def finish_block(self) -> None:
@@ -72,13 +76,24 @@ class _Blocks(HTMLParser):
                 self.blocks.append((self.open[-1][1] if self.open else (), text, self.linked))
             self.text, self.linked = [], 0
 
+    def leave_head(self) -> None:
+        """The tags that end a page's head and begin its body may be left out."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+            self.silent -= 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in INLINE:
+            # A formula's annotation says the same again in another notation, and is not shown.
+            self.in_note = tag in ("annotation", "annotation-xml") or self.in_note
             self.in_link = tag == "a" or self.in_link
             if tag == "br":
                 self.text.append(" ")
             return
         self.finish_block()
+        self.in_note = False
         if tag in EMPTY:
             return
         if tag == "body":
@@ -94,8 +109,10 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.in_link = self.in_link and tag != "a"
+            self.in_note = self.in_note and tag not in ("annotation", "annotation-xml", "semantics", "math")
             return
         self.finish_block()
+        self.in_note = False
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self.silent -= sum(t in NO_TEXT for t, _ in self.open[i:])
@@ -104,7 +121,9 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.silent:
+        if data.strip():
+            self.leave_head()
+        if not self.silent and not self.in_note:
             self.text.append(data)
             self.linked += len(data) * self.in_link
 

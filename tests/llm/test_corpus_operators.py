@@ -174,6 +174,15 @@ def test_licences_are_found_also_when_changed(spark):
     assert out[2][0].licence == "MIT" and 0.9 < out[2][0].coverage < 1 and out[3] == out[4] == []
 
 
+def test_pages_keep_formulas_and_text_after_an_open_head():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x = 2</annotation></semantics></math>"
+    texts = lambda html: [text for _, text, _ in page_text.page_blocks(html)]
+    assert texts(f"<body><p>So {formula} holds.</p><p>Next.</p>") == ["So x=2 holds.", "Next."]
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style><script>var a;</script>\n"
+    assert texts(f"{head}<article><p>First.</p></article>") == texts(f"{head}</head><body><p>First.") == texts(f"{head}First.") == ["First."]
+    assert texts(f"{head}<b>First</b> part.<p>Second.") == ["First part.", "Second."]
+
+
 def found_licences(texts):
     found = [[] for _ in texts]
     for text, name, share, start, end in licences.find_licences(texts, licences.LicenceIndex.build(licences.LICENCE_TEXTS)):
