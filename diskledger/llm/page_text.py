@@ -160,7 +160,7 @@ def block_vectors(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
     out = np.zeros((len(blocks), INPUTS), np.float32)
     for row, (path, text, linked) in zip(out, blocks):
         row[:_PATH] = _path_vector(path)
-        words = text.split(" ", 16)[:16]  # the block's first words tell its kind
+        words = text.split(" ")
         for word in words:
             row[_PATH + _place(word.lower(), _WORDS)] += 1 / len(words)
         row[-4:] = np.log1p(len(text)) / 8, min(1.0, linked / len(text)), text[-1] in ".!?:;\"”»", len(path) / 16

@@ -183,6 +183,12 @@ def test_pages_keep_formulas_and_text_after_an_open_head():
     assert texts(f"{head}<b>First</b> part.<p>Second.") == ["First part.", "Second."]
 
 
+def test_every_word_of_a_block_counts():
+    start = "It begins like any other part of a long text and goes on for quite a while before it says"
+    one, other = page_text.block_vectors([((), f"{start} {end}", 0) for end in ("subscribe", "mountains")])
+    assert (one != other).any()
+
+
 def found_licences(texts):
     found = [[] for _ in texts]
     for text, name, share, start, end in licences.find_licences(texts, licences.LicenceIndex.build(licences.LICENCE_TEXTS)):
