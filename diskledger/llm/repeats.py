@@ -118,16 +118,16 @@ def _earlier_stretches(keyed: DataFrame, length: int, anchor: int) -> DataFrame:
         "repeat_seeds",
     )
     listed = nodes.select("node", F.explode("anchors").alias("anchor"))
-    shared = listed.groupBy("anchor").agg(F.count("*").alias("held")).filter("held > 1").select("anchor")
+    # Written out, so that the joins below can split an anchor or a stretch that very many texts have.
+    shared = materialize(listed.groupBy("anchor").agg(F.count("*").alias("held")).filter("held > 1").select("anchor"), "repeat_anchors")
     known = listed.join(shared, "anchor").groupBy("node").agg(F.collect_list("anchor").alias("anchors"))
     seeded = keyed.select(*_TEXT, "text").join(nodes.drop("anchors").join(known, "node"), _TEXT)
     stretches = materialize(
         seeded.mapInPandas(_extended(length, anchor), "head long, tail long, node long, doc long, at int"), "repeat_stretches"
     )
-    earliest = stretches.groupBy("head", "tail").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
-    found = (
-        stretches.join(earliest.drop("last"), ["head", "tail"]).filter("first < doc").groupBy("node").agg(F.collect_set("at").alias("starts"))
-    )
+    ranges = stretches.groupBy("head", "tail").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    earliest = materialize(ranges.filter("first < last").drop("last"), "repeat_firsts")
+    found = stretches.join(earliest, ["head", "tail"]).filter("first < doc").groupBy("node").agg(F.collect_set("at").alias("starts"))
     return nodes.drop("anchors").join(found, "node", "left").select(*_TEXT, "starts", F.lit(True).alias("first_of_text"))
 
 

@@ -166,7 +166,9 @@ def _telling_features(docs: list[np.ndarray], toxic: np.ndarray, least: int, rat
 
 
 def train_on(texts: list[str], toxic: np.ndarray, seed: int = 7, steps: int = 40, window: int = 120) -> ToxicityModel:
-    """Fit a model to labelled texts that fit into memory."""
+    """Fit a model to labelled texts that fit into memory. Without any, the model finds every text clean."""
+    if not texts:
+        return ToxicityModel(np.full(_SIZE, -1, np.float32), np.zeros((2, 2)), np.array([0.0, 0.0, -5.0]))
     features_of = _Lookup(_features)
     words = [_WORD.findall(t) for t in texts]
     seen = [np.unique(np.array([features_of[w] for w in set(d)], int).reshape(-1)) for d in words]

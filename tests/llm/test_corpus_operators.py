@@ -234,3 +234,13 @@ def test_toxic_words_are_learned_from_document_labels(spark):
 @pytest.mark.parametrize("make", [near_duplicates.near_duplicate_documents, curve_shards.shard_documents, mixing.mix_documents, mixing.mixed_documents, licences.scan_licences])
 def test_empty_tables_give_empty_results(docs, make):
     assert make(docs.limit(0)).count() == 0
+
+
+def test_without_labels_every_document_is_clean(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None), (3, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, None), (None, 1), (99, 1)], "doc_id long, toxic int")
+    for none in (labels, labels.limit(0)):
+        scored = toxicity.score_documents(docs, toxicity.train_toxicity(docs, none)).collect()
+        assert [(r.predicted, r.spans) for r in scored] == [(0, [])] * 3
+        assert toxicity.without_toxic(docs, none).count() == 3
+    assert toxicity.without_toxic(docs.limit(0), labels).count() == 0
