@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diskledger.operators import analytics, attachment, checks, deletes, ingest, placement, rows
+from diskledger.operators import allocation, analytics, attachment, checks, deletes, ingest, placement, rows
 from diskledger.sources.catalog import (
     Catalog,
     new_location,
@@ -248,6 +248,19 @@ def delete_rows(spark: SparkSession, folder: str, target: str | None = None) ->
     return spark.read.parquet(table_path(out, "outcomes"))
 
 
+def place_unplaced_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store every file that is on no disk where there is room for it.
+
+    The new placements and disks are written under ``target`` with the outcomes:
+    file_id, size_needed, disk_id (null if no disk has room).
+    """
+    c = read_catalog(spark, folder)
+    new, found = allocation.place_unplaced_files(c)
+    out = target or new_location(spark, "place_unplaced_files")
+    write_tables({"file_placements": new.file_placements, "disks": new.disks, "outcomes": found}, out, list(c.sources.values()))
+    return spark.read.parquet(table_path(out, "outcomes"))
+
+
 def disk_fill_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Free space left on every disk after each day of the placement log."""
     c = read_catalog(spark, folder)
