@@ -13,16 +13,26 @@ at once; see :func:`ingest_disk_file_pairs`.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diskledger.functions.rules import RULES_BY_COLUMN, all_of, any_of, fits_int32, one_row_per_seq, rule_holds
+from diskledger.operators.components import disk_replica_groups
 from diskledger.sources.catalog import Catalog, materialize
 from diskledger.sources.schemas import ALREADY_EXISTS, BAD_PARAMS, CATALOG_SCHEMAS, ERROR, OK
 
+# Pairs that conflict are replayed in Python workers; executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+REPLAYED = 1_000_000
+_CANDIDATE = "seq long, d long, f long, task long"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -119,36 +129,56 @@ def _struct_valid(struct: str, spec: TableSpec) -> Column:
     return F.coalesce(all_of(conds), F.lit(False))
 
 
-def greedy_pair_matching(cand: DataFrame, checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _replay(rows: pd.DataFrame) -> pd.DataFrame:
+    """The candidates that are accepted when each is tried in seq order."""
+    rows = rows.sort_values("seq")
+    disks: set[int] = set()
+    files: set[int] = set()
+    accepted = []
+    for d, f in zip(rows["d"].tolist(), rows["f"].tolist()):
+        accepted.append(d not in disks and f not in files)
+        if accepted[-1]:
+            disks.add(d)
+            files.add(f)
+    return rows[accepted]
+
+
+def greedy_pair_matching(cand: DataFrame, checkpoint: Callable[[DataFrame], DataFrame], replayed: int = REPLAYED) -> DataFrame:
     """Accept, in seq order, every candidate sharing no key with an earlier accepted one.
 
-    ``cand`` has seq, d, f. This is the lexicographically first maximal
-    matching of the conflict graph; it is computed in rounds: a candidate
-    holding the lowest remaining seq for both of its keys is accepted, and
-    every remaining candidate sharing a key with it is dropped (it was beaten
-    by a lower seq). Each round is two grouped minimums, which a key with very
-    many requests reaches already combined, and two anti joins,
-    checkpointed to cut lineage; rounds are bounded by the longest chain of
-    conflicting requests.
+    ``cand`` has seq, d, f. Up to ``replayed`` candidates are tried one after the
+    other in one task, however long the chains in which they depend on each other.
+
+    More than that first go through a round in parallel: a candidate with the
+    lowest seq for both of its keys is accepted, and all that share a key with it are
+    dropped. Each round is two grouped minimums, which a key with very many requests
+    reaches already combined, and two anti joins. What remains falls apart into
+    groups without common keys. Small groups are replayed side by side, whole groups
+    to a task; only one of more than ``replayed`` candidates needs another round.
     """
     remaining = checkpoint(cand)
-    accepted_parts: list[DataFrame] = []
-    while not remaining.isEmpty():
+    accepted = cand.limit(0)
+    while (held := remaining.count()) > replayed:
         first_of_disk = remaining.groupBy("d").agg(F.min("seq").alias("seq"))
         first_of_file = remaining.groupBy("f").agg(F.min("seq").alias("seq"))
         acc = checkpoint(first_of_disk.join(first_of_file, "seq").select("seq", "d", "f"))
-        accepted_parts.append(acc)
         remaining = checkpoint(
             remaining.join(acc.select("d"), "d", "left_anti").join(acc.select("f"), "f", "left_anti")
         )
-    out = cand.limit(0)
-    for p in accepted_parts:
-        out = out.unionByName(p)
-    return out
+        links = remaining.select(F.col("d").alias("disk_id"), F.col("f").alias("file_id"))
+        group = disk_replica_groups(links.select("disk_id").distinct(), links).withColumnRenamed("disk_id", "d")
+        grouped = checkpoint(remaining.join(group, "d"))
+        large = checkpoint(grouped.groupBy("group_id").count().filter(F.col("count") > replayed).select("group_id"))
+        task = F.pmod(F.xxhash64("group_id"), F.lit(1 + 4 * held // replayed))
+        small = grouped.join(large, "group_id", "left_anti").select("seq", "d", "f", task.alias("task"))
+        accepted = accepted.unionByName(acc).unionByName(checkpoint(small.groupBy("task").applyInPandas(_replay, _CANDIDATE).select("seq", "d", "f")))
+        remaining = checkpoint(grouped.join(large, "group_id", "left_semi").select("seq", "d", "f"))
+    rest = remaining.withColumn("task", F.lit(0).cast("long"))
+    return accepted.unionByName(checkpoint(rest.groupBy("task").applyInPandas(_replay, _CANDIDATE).select("seq", "d", "f")))
 
 
 def ingest_disk_file_pairs(
-    c: Catalog, requests: DataFrame, checkpoint: Callable[[DataFrame], DataFrame] | None = None
+    c: Catalog, requests: DataFrame, checkpoint: Callable[[DataFrame], DataFrame] | None = None, replayed: int = REPLAYED
 ) -> tuple[Catalog, DataFrame]:
     """Add a disk and a file per request, both or neither.
 
@@ -174,7 +204,7 @@ def ingest_disk_file_pairs(
     )
     req = checkpoint(req)
     cand = req.filter(F.col("_dv") & F.col("_fv") & ~F.col("_ds") & ~F.col("_fs")).select("seq", "d", "f")
-    accepted = greedy_pair_matching(cand, checkpoint)
+    accepted = greedy_pair_matching(cand, checkpoint, replayed)
     ok_d = accepted.select("d", F.col("seq").alias("_ok_d"))
     ok_f = accepted.select("f", F.col("seq").alias("_ok_f"))
     applied = (

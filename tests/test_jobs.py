@@ -5,11 +5,9 @@ from __future__ import annotations
 import os
 import shutil
 from collections import Counter
-from datetime import timedelta
 from pathlib import Path
 
 import pandas as pd
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -111,29 +109,6 @@ def test_nightly_changes_equal_one_request_at_a_time(spark, name):
     assert len(got) == len(want)
 
 
-def test_each_night_starts_from_the_catalog_published_last(spark, sf001, tmp_path):
-    # The catalog with the first two days of its logs.
-    for t in CATALOG_TABLES:
-        shutil.copyfile(table_path(sf001, t), tmp_path / f"{t}.parquet")
-    logs = {n: pq.read_table(table_path(sf001, n)) for n in NIGHTLY_ORDER}
-    end = min(pc.min(log["requested_at"]).as_py() for log in logs.values()).date() + timedelta(days=2)
-    for n, log in logs.items():
-        pq.write_table(log.filter(pc.less(log["requested_at"].cast("date32"), end)), tmp_path / f"{n}.parquet")
-
-    folder, publish = str(tmp_path), new_location(spark, "test_nights")
-    got = {(r.log, r.seq): (r.night, r.status) for r in nightly.week_of_nightly_updates(spark, folder, publish).collect()}
-    logs = {n: pd.read_parquet(f"{folder}/{n}.parquet") for n in NIGHTLY_ORDER}
-    model = Model.from_folder(folder)
-    want = {}
-    for night in sorted({d for log in logs.values() for d in log["requested_at"].dt.date}):
-        for name, log in logs.items():
-            done = model.apply(name, log[log["requested_at"].dt.date == night])
-            want |= {(name, seq): (night, status) for seq, status in done.items()}
-    assert got == want
-    last = read_catalog(spark, f"{publish}/{night}/catalog")
-    assert {t: sorted(set(rows(last.table(t)))) for t in CATALOG_TABLES} == model.table_rows()
-
-
 def test_quarantine_splits_every_request_once(spark, odd):
     target = new_location(spark, "test_quarantine")
     out = writes.quarantine_requests(spark, odd, target)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -110,6 +111,52 @@ def test_pairs_chain(spark):
     assert sorted(r.disk_id for r in new.disks.filter(F.col("disk_id") > 0).collect()) == [1, 2]
 
 
+def _pairs(spark, keys):
+    """Requests for disk d and file f together, in the order of ``keys``."""
+    from diskledger.sources.schemas import PAIR_REQUESTS
+
+    return spark.createDataFrame([(i, (d, "c", 1, 10, 1), (f, "t", 1), None) for i, (d, f) in enumerate(keys)], PAIR_REQUESTS)
+
+
+def _one_at_a_time(keys):
+    disks, files, out = set(), set(), {}
+    for i, (d, f) in enumerate(keys):
+        out[i] = "OK" if d not in disks and f not in files else "ALREADY_EXISTS"
+        if out[i] == "OK":
+            disks.add(d)
+            files.add(f)
+    return out
+
+
+def test_a_long_chain_of_pairs_needs_no_more_passes(spark):
+    """Each request conflicts with the one before and the one after it."""
+    from diskledger.sources.catalog import empty_catalog, materialize
+
+    passes = {}
+    for n in (10, 10_000):
+        calls = []
+        keys = [(1 + i // 2, 1 + (i + 1) // 2) for i in range(n)]
+        _, applied = ingest.ingest_disk_file_pairs(
+            empty_catalog(spark), _pairs(spark, keys), checkpoint=lambda df: calls.append(1) or materialize(df, "test-pairs")
+        )
+        assert {r.seq: r.status for r in applied.select("seq", "status").collect()} == _one_at_a_time(keys)
+        passes[n] = len(calls)
+    assert passes[10] == passes[10_000]
+
+
+def test_groups_of_pairs_are_replayed_apart(spark):
+    """Chains too long for one task together, one too long by itself, a disk and a file that many ask for."""
+    from diskledger.sources.catalog import empty_catalog
+
+    rng = np.random.default_rng(2)
+    keys = [(100 * c + 1 + i // 2, 100 * c + 1 + (i + 1) // 2) for c in range(12) for i in range(9 if c else 60)]
+    keys += [(5000, 6000 + i) for i in range(40)] + [(7000 + i, 6005) for i in range(40)]
+    keys += [(int(a), int(b)) for a, b in rng.integers(8000, 8040, (80, 2))]
+    keys = [keys[i] for i in rng.permutation(len(keys))]
+    _, applied = ingest.ingest_disk_file_pairs(empty_catalog(spark), _pairs(spark, keys), replayed=15)
+    assert {r.seq: r.status for r in applied.select("seq", "status").collect()} == _one_at_a_time(keys)
+
+
 def test_placement_log_with_nothing_to_apply(spark, sf001):
     c = read_catalog(spark, sf001)
     log = read_log(spark, sf001, "placement_requests")
