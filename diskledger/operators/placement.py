@@ -12,13 +12,18 @@ Plan:
 2. A disk whose free space covers every size asked of it can refuse nothing
    for lack of room, so only the state of each link matters there: a window per
    (disk, file) settles its requests.
-3. Requests on the other disks are folded in seq order. They are cut into
+3. On the other disks, running sums of the least and the most that earlier
+   requests can have freed give the lowest and highest free space at each request.
+   A size below the one fits, a size above the other doesn't. That settles links,
+   which narrows the sums for a second pass. A crowded disk is cut into stretches of
+   seq for this, so many tasks share it.
+4. What is still open is folded in seq order. It is cut into
    chunks of at most ``chunk_rows`` per disk, and round r folds the r-th chunk of
    every disk at once (``groupBy(disk).applyInPandas``), so no task ever holds
    more than one chunk. Each outcome is written once, under the round in which
    its link is asked about next; that round reads only what is kept for it, and
    the free space that the round before it left.
-4. New placements and balances are derived from the outcomes.
+5. New placements and balances are derived from the outcomes.
 """
 
 from __future__ import annotations
@@ -36,6 +41,8 @@ from diskledger.sources.catalog import Catalog, materialize, new_location
 from diskledger.sources.schemas import ALREADY_EXISTS, BAD_PARAMS, ERROR, NOT_EXISTS, OK
 
 CHUNK_ROWS = 1_000_000
+STRETCH = 100_000  # seq values whose requests on one disk are summed in one task
+PASSES = 2
 
 # The fold runs in Python workers; ship this module's code with the task so
 # executors need not have the package installed.
@@ -54,19 +61,21 @@ def fold_disk_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
     """Fold one disk's chunk of requests in seq order.
 
     Input columns: seq, disk_id, file_id, is_place, size (nullable),
-    stored_size, placed0 (link state at chunk start), free0 (free space at
-    chunk start), next_round. Output: status, the space the request freed
-    (negative if it took some), the link state and the free space after it.
+    stored_size, before (whether the link is there; null if that depends on its
+    request before this one), placed0 (link state at chunk start), free0 (free space
+    at chunk start), settled_freed
+    (space freed before this request by those that are not folded), closes,
+    next_round. Output: status, the space the request freed (negative if it took
+    some), the link state, and the free space after it without ``settled_freed``.
     """
     pdf = pdf.sort_values("seq", kind="stable")
     free = int(pdf["free0"].iloc[0])
     sizes = pdf["size"].astype("Int64").astype(object).where(pdf["size"].notna(), None)
     placed: dict[int, bool] = {}
     out = []
-    for file_id, is_place, size, stored_size, placed0 in zip(
-        pdf["file_id"].tolist(), pdf["is_place"].tolist(), sizes.tolist(), pdf["stored_size"].tolist(), pdf["placed0"].tolist()
-    ):
-        before = placed.get(file_id, placed0)
+    columns = ["file_id", "is_place", "stored_size", "before", "placed0", "settled_freed"]
+    for size, file_id, is_place, stored_size, known, placed0, settled in zip(sizes.tolist(), *(pdf[c].tolist() for c in columns)):
+        before = placed.get(file_id, placed0) if known is None else known
         status, freed, after = OK, 0, before
         if not is_place:
             freed, after = (stored_size if before else 0), False
@@ -74,7 +83,7 @@ def fold_disk_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
             status = ALREADY_EXISTS
         elif size is None:
             status = ERROR
-        elif size < 0 or size > free:
+        elif size < 0 or size > free + settled:
             status = BAD_PARAMS
         else:
             freed, after = -size, True
@@ -83,8 +92,7 @@ def fold_disk_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
         out.append((status, freed, before != after, after, free))
     columns = ["status", "freed", "effective", "placed_after", "free_after"]
     folded = pd.DataFrame(out, columns=columns, index=pdf.index)
-    folded = pd.concat([pdf[["seq", "disk_id", "file_id", "next_round"]], folded], axis=1)
-    folded["closes"] = folded["next_round"] == NO_ROUND
+    folded = pd.concat([pdf[["seq", "disk_id", "file_id", "closes", "next_round"]], folded], axis=1)
     folded["ends_chunk"] = np.arange(len(folded)) == len(folded) - 1
     return folded
 
@@ -114,27 +122,19 @@ def _in_rounds(live: DataFrame, chunk_rows: int) -> DataFrame:
     )
 
 
-def _settle_by_links(live: DataFrame) -> DataFrame:
-    """Outcomes on disks with room for everything: each depends on its link's state alone."""
-    link = Window.partitionBy("disk_id", "file_id").orderBy("seq")
-    before = F.coalesce(
-        F.last("_leaves", ignorenulls=True).over(link.rowsBetween(Window.unboundedPreceding, -1)), F.col("placed0")
-    )
+def _outcomes(rows: DataFrame) -> DataFrame:
+    """The outcomes of requests for which it is known whether the link is there (``before``) and the size ``fits``."""
+    accepted = F.col("is_place") & ~F.col("before") & F.coalesce(F.col("fits") & (F.col("size") >= 0), F.lit(False))
     return (
-        # The state a request leaves, whatever it finds; null if it leaves what it finds.
-        live.withColumn("_leaves", F.when(~F.col("is_place"), F.lit(False)).when(F.col("size") >= 0, F.lit(True)))
-        .withColumn("_before", before)
-        .withColumn("closes", F.lead("seq").over(link).isNull())
-        .withColumn("placed_after", F.coalesce("_leaves", "_before"))
-        .withColumn(
+        rows.withColumn(
             "status",
-            F.when(~F.col("is_place"), F.lit(OK))
-            .when(F.col("_before"), F.lit(ALREADY_EXISTS))
+            F.when(~F.col("is_place") | accepted, F.lit(OK))
+            .when(F.col("before"), F.lit(ALREADY_EXISTS))
             .when(F.col("size").isNull(), F.lit(ERROR))
-            .when(F.col("size") < 0, F.lit(BAD_PARAMS))
-            .otherwise(F.lit(OK)),
+            .otherwise(F.lit(BAD_PARAMS)),
         )
-        .withColumn("effective", F.col("_before") != F.col("placed_after"))
+        .withColumn("placed_after", F.col("is_place") & (F.col("before") | accepted))
+        .withColumn("effective", F.col("before") != F.col("placed_after"))
         .withColumn(
             "freed",
             F.when(~F.col("effective"), F.lit(0)).when(F.col("is_place"), -F.col("size")).otherwise(F.col("stored_size")),
@@ -143,8 +143,68 @@ def _settle_by_links(live: DataFrame) -> DataFrame:
     )
 
 
+def _with_links(rows: DataFrame) -> DataFrame:
+    """Add ``before``, whether the link is there when its request comes, and ``closes``, whether that is the link's last.
+
+    ``rows`` has ``fits``, which is null if the disk's free space decides and is not
+    known; ``before`` is null if it depends on such a request.
+    """
+    link = Window.partitionBy("disk_id", "file_id").orderBy("seq")
+    past = link.rowsBetween(Window.unboundedPreceding, -1)
+    sized = F.col("is_place") & F.coalesce(F.col("size") >= 0, F.lit(False))
+    # The state a request leaves, whatever it finds; null if it leaves what it finds, or may do so.
+    leaves = F.when(~F.col("is_place"), F.lit(False)).when(sized & F.col("fits"), F.lit(True))
+    unsure = F.when(sized & F.col("fits").isNull(), F.col("seq"))
+    return (
+        rows.withColumn("_leaves", leaves)
+        .withColumn("_left", F.coalesce(F.last("_leaves", ignorenulls=True).over(past), F.col("placed0")))
+        .withColumn("_left_at", F.last(F.when(F.col("_leaves").isNotNull(), F.col("seq")), ignorenulls=True).over(past))
+        .withColumn("_unsure_at", F.last(unsure, ignorenulls=True).over(past))
+        .withColumn("closes", F.lead("seq").over(link).isNull())
+        .withColumn(
+            "before",
+            F.when(F.col("_left"), F.lit(True)).when(
+                F.col("_unsure_at").isNull() | (F.col("_unsure_at") < F.col("_left_at")), F.lit(False)
+            ),
+        )
+        .drop("_leaves", "_left", "_left_at", "_unsure_at")
+    )
+
+
+def _freed_before(rows: DataFrame, amounts: list[str]) -> DataFrame:
+    """Replace each of ``amounts`` by its sum over the disk's earlier requests, stretch by stretch."""
+    rows = rows.withColumn("_from", F.col("seq") - F.pmod("seq", F.lit(STRETCH)))
+    earlier = Window.partitionBy("disk_id").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("disk_id", "_from").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("disk_id", "_from").agg(*(F.sum(a).alias(f"_{a}") for a in amounts))
+    totals = totals.select("disk_id", "_from", *(F.coalesce(F.sum(f"_{a}").over(earlier), F.lit(0)).alias(f"_{a}") for a in amounts))
+    sums = {a: F.col(f"_{a}") + F.coalesce(F.sum(a).over(inside), F.lit(0)) for a in amounts}
+    return rows.join(totals, ["disk_id", "_from"]).withColumns(sums).drop("_from", *(f"_{a}" for a in amounts))
+
+
+def _narrowed(live: DataFrame) -> DataFrame:
+    """Add ``fits`` and ``before`` as far as bounds on the free space settle them, and ``settled``."""
+    wide = "decimal(38,0)"  # declared sizes are unchecked, so their sum may be of any magnitude
+    size, stored, zero = F.col("size").cast(wide), F.col("stored_size").cast(wide), F.lit(0).cast(wide)
+    sized = F.col("is_place") & F.coalesce(F.col("size") >= 0, F.lit(False))
+    rows = live.withColumns({"fits": F.lit(None).cast("boolean"), "before": F.lit(None).cast("boolean")})
+    for _ in range(PASSES):
+        # What a request frees at least and at most, by what is known of it.
+        may_place = sized & ~F.coalesce("before", F.lit(False)) & F.coalesce("fits", F.lit(True))
+        places = may_place & F.coalesce(~F.col("before") & F.col("fits"), F.lit(False))
+        refund = F.when(F.col("before"), stored)
+        least = F.when(may_place, -size).when(F.col("is_place") | ~F.col("before"), zero).otherwise(F.coalesce(refund, F.least(stored, zero)))
+        most = F.when(places, -size).when(F.col("is_place") | ~F.col("before"), zero).otherwise(F.coalesce(refund, F.greatest(stored, zero)))
+        rows = _freed_before(rows.withColumns({"least": least, "most": most}), ["least", "most"])
+        fits = F.when(size <= F.col("free0") + F.col("least"), F.lit(True)).when(size > F.col("free0") + F.col("most"), F.lit(False))
+        rows = _with_links(rows.withColumn("fits", fits)).drop("least", "most")
+        rows = materialize(rows, "placement-bounds")
+    known = F.col("before").isNotNull() & (~sized | F.col("before") | F.col("fits").isNotNull())
+    return rows.withColumn("settled", known)
+
+
 def _fold_in_rounds(live: DataFrame, chunk_rows: int) -> DataFrame:
-    """Outcomes on disks that may run out of room, folded in seq order."""
+    """Outcomes of the requests that bounds leave open, folded in seq order."""
     spark = live.sparkSession
     chunks = materialize(_in_rounds(live, chunk_rows), "placement-chunks", partition_by=["round"])
     last = chunks.agg(F.max("round")).first()[0]
@@ -222,8 +282,13 @@ def apply_placement_log(
         "placement-live",
         partition_by=["roomy"],
     )
-    settled = materialize(_settle_by_links(live.filter("roomy")), "placement-settled")
-    outcomes = settled.unionByName(_fold_in_rounds(live.filter("NOT roomy").drop("roomy"), chunk_rows))
+    roomy_disks = _outcomes(_with_links(live.filter("roomy").withColumn("fits", F.lit(True))))
+    narrowed = _narrowed(live.filter("NOT roomy").drop("roomy"))
+    settled = materialize(roomy_disks.unionByName(_outcomes(narrowed.filter("settled"))), "placement-settled")
+    freed = settled.select("seq", F.col("freed").alias("settled_freed"))
+    summed = _freed_before(narrowed.join(freed, "seq", "left").fillna(0, ["settled_freed"]), ["settled_freed"])
+    still_open = summed.filter("NOT settled").drop("fits", "settled")
+    outcomes = settled.unionByName(_fold_in_rounds(still_open, chunk_rows))
 
     dynamic = waiting.select(*req.columns).join(outcomes.select("seq", "status", "effective", "freed"), "seq")
     applied = static.unionByName(dynamic.select(*static.columns))

@@ -163,3 +163,40 @@ def test_placement_log_with_nothing_to_apply(spark, sf001):
     assert placement.apply_placement_log(c, log.limit(0))[1].count() == 0
     ids = {"file_id": F.lit(None).cast("long"), "disk_id": F.lit(None).cast("long")}
     assert placement.apply_placement_log(c, log.withColumns(ids))[1].count() == log.select("seq").distinct().count()
+
+
+def test_bounds_settle_a_crowded_disk(spark, monkeypatch):
+    """One disk near its limit, with repeated, unfitting and faulty requests, against one at a time."""
+    from diskledger.sources.catalog import empty_catalog
+    from diskledger.sources.schemas import CATALOG_SCHEMAS, PLACEMENT_REQUESTS
+
+    rng = np.random.default_rng(4)
+    folded = []
+    fold = placement._fold_in_rounds
+    monkeypatch.setattr(placement, "STRETCH", 50)
+    monkeypatch.setattr(placement, "_fold_in_rounds", lambda live, rows: folded.append(live.count()) or fold(live, rows))
+    sizes = {f: int(s) for f, s in enumerate(rng.integers(0, 200, 120), 1)}
+    free = {1: 3000, 2: 400}
+    model = Model(files={f: ("a", s) for f, s in sizes.items()}, disks={d: ["c", 1, n, 1] for d, n in free.items()})
+    model.placements = {(f, 1) for f in range(1, 20)}
+    log = []
+    for seq in range(1500):
+        f, d = int(rng.integers(1, 121)), int(rng.choice([1, 1, 1, 2]))
+        size = [sizes[f], sizes[f], sizes[f] + 5, None, -3, 2**62][int(rng.choice(6, p=[0.6, 0.2, 0.1, 0.04, 0.03, 0.03]))]
+        log.append((seq, str(rng.choice(["place", "unplace"], p=[0.6, 0.4])), f, d, size, None))
+
+    def table(name, rows):
+        return spark.createDataFrame(rows, CATALOG_SCHEMAS[name])
+
+    c = empty_catalog(spark).with_tables(
+        files=table("files", [(f, "a", s) for f, s in sizes.items()]),
+        disks=table("disks", [(d, "c", 1, n, 1) for d, n in free.items()]),
+        file_placements=table("file_placements", sorted(model.placements)),
+    )
+    columns = ["seq", "action", "file_id", "disk_id", "size", "requested_at"]
+    want = {r[0]: model._one("placement_requests", dict(zip(columns, r))) for r in log}
+    for chunk_rows in (placement.CHUNK_ROWS, 64):
+        new, applied = placement.apply_placement_log(c, spark.createDataFrame(log, PLACEMENT_REQUESTS), chunk_rows=chunk_rows)
+        assert {r.seq: r.status for r in applied.select("seq", "status").collect()} == want
+        assert catalog_rows(new) == model.table_rows()
+    assert 0 < folded[0] < len(log)
