@@ -12,13 +12,13 @@ Plan:
 2. A disk whose free space covers every size asked of it can refuse nothing
    for lack of room, so only the state of each link matters there: a window per
    (disk, file) settles its requests.
-3. On the other disks, running sums of the least and the most that earlier
+3. On the other disks, if one has more requests than a task folds at a time, running sums of the least and the most that earlier
    requests can have freed give the lowest and highest free space at each request.
    A size below the one fits, a size above the other doesn't. That settles links,
    which narrows the sums for a second pass. A crowded disk is cut into stretches of
    seq for this, so many tasks share it.
-4. What is still open is folded in seq order. It is cut into
-   chunks of at most ``chunk_rows`` per disk, and round r folds the r-th chunk of
+4. What is still open is folded in seq order, in
+   chunks of at most ``chunk_rows`` per disk. Round r folds the r-th chunk of
    every disk at once (``groupBy(disk).applyInPandas``), so no task ever holds
    more than one chunk. Each outcome is written once, under the round in which
    its link is asked about next; that round reads only what is kept for it, and
@@ -118,6 +118,7 @@ def _in_rounds(live: DataFrame, chunk_rows: int) -> DataFrame:
     return (
         live.join(rounds, ["disk_id", "_from"])
         .withColumn("next_round", F.lead("round", 1, NO_ROUND).over(link))
+        .withColumn("closes", F.coalesce("closes", F.col("next_round") == NO_ROUND))
         .drop("_from")
     )
 
@@ -182,8 +183,8 @@ def _freed_before(rows: DataFrame, amounts: list[str]) -> DataFrame:
     return rows.join(totals, ["disk_id", "_from"]).withColumns(sums).drop("_from", *(f"_{a}" for a in amounts))
 
 
-def _narrowed(live: DataFrame) -> DataFrame:
-    """Add ``fits`` and ``before`` as far as bounds on the free space settle them, and ``settled``."""
+def _settled_by_bounds(live: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The outcomes that bounds on the free space settle, and the other requests, ready to be folded."""
     wide = "decimal(38,0)"  # declared sizes are unchecked, so their sum may be of any magnitude
     size, stored, zero = F.col("size").cast(wide), F.col("stored_size").cast(wide), F.lit(0).cast(wide)
     sized = F.col("is_place") & F.coalesce(F.col("size") >= 0, F.lit(False))
@@ -200,7 +201,11 @@ def _narrowed(live: DataFrame) -> DataFrame:
         rows = _with_links(rows.withColumn("fits", fits)).drop("least", "most")
         rows = materialize(rows, "placement-bounds")
     known = F.col("before").isNotNull() & (~sized | F.col("before") | F.col("fits").isNotNull())
-    return rows.withColumn("settled", known)
+    rows = rows.withColumn("settled", known)
+    settled = materialize(_outcomes(rows.filter("settled")), "placement-settled")
+    freed = settled.select("seq", F.col("freed").alias("settled_freed"))
+    summed = _freed_before(rows.join(freed, "seq", "left").fillna(0, ["settled_freed"]), ["settled_freed"])
+    return settled, summed.filter("NOT settled").drop("fits", "settled")
 
 
 def _fold_in_rounds(live: DataFrame, chunk_rows: int) -> DataFrame:
@@ -282,13 +287,15 @@ def apply_placement_log(
         "placement-live",
         partition_by=["roomy"],
     )
-    roomy_disks = _outcomes(_with_links(live.filter("roomy").withColumn("fits", F.lit(True))))
-    narrowed = _narrowed(live.filter("NOT roomy").drop("roomy"))
-    settled = materialize(roomy_disks.unionByName(_outcomes(narrowed.filter("settled"))), "placement-settled")
-    freed = settled.select("seq", F.col("freed").alias("settled_freed"))
-    summed = _freed_before(narrowed.join(freed, "seq", "left").fillna(0, ["settled_freed"]), ["settled_freed"])
-    still_open = summed.filter("NOT settled").drop("fits", "settled")
-    outcomes = settled.unionByName(_fold_in_rounds(still_open, chunk_rows))
+    outcomes = materialize(_outcomes(_with_links(live.filter("roomy").withColumn("fits", F.lit(True)))), "placement-settled")
+    tight = live.filter("NOT roomy").drop("roomy")
+    if (tight.groupBy("disk_id").count().agg(F.max("count")).first()[0] or 0) > chunk_rows:
+        settled, tight = _settled_by_bounds(tight)
+        outcomes = outcomes.unionByName(settled)
+    else:
+        unknown = F.lit(None).cast("boolean")
+        tight = tight.withColumns({"before": unknown, "closes": unknown, "settled_freed": F.lit(0).cast("long")})
+    outcomes = outcomes.unionByName(_fold_in_rounds(tight, chunk_rows))
 
     dynamic = waiting.select(*req.columns).join(outcomes.select("seq", "status", "effective", "freed"), "seq")
     applied = static.unionByName(dynamic.select(*static.columns))

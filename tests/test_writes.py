@@ -195,8 +195,8 @@ def test_bounds_settle_a_crowded_disk(spark, monkeypatch):
     )
     columns = ["seq", "action", "file_id", "disk_id", "size", "requested_at"]
     want = {r[0]: model._one("placement_requests", dict(zip(columns, r))) for r in log}
-    for chunk_rows in (placement.CHUNK_ROWS, 64):
+    for chunk_rows in (500, 64, placement.CHUNK_ROWS):
         new, applied = placement.apply_placement_log(c, spark.createDataFrame(log, PLACEMENT_REQUESTS), chunk_rows=chunk_rows)
         assert {r.seq: r.status for r in applied.select("seq", "status").collect()} == want
         assert catalog_rows(new) == model.table_rows()
-    assert 0 < folded[0] < len(log)
+    assert 0 < folded[0] == folded[1] < folded[2] <= len(log)
