@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diskledger.llm.words import slices
+
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
     # Formulas stand inside sentences.
@@ -171,13 +173,16 @@ def _gate(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _lstm(x: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, list]:
-    """States of an LSTM over x (pages, blocks, inputs); ``weights`` stacks input, state and bias rows."""
+def _lstm(x: np.ndarray, weights: np.ndarray, start: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, list, tuple]:
+    """States of an LSTM over x (pages, blocks, inputs), what learning needs of them, and the state it ends in.
+
+    ``weights`` stacks input, state and bias rows; ``start`` is the state it begins in.
+    """
     pages, steps, inputs = x.shape
     size = weights.shape[1] // 4
     given = x.reshape(-1, inputs) @ weights[:inputs] + weights[-1]
     given = given.reshape(pages, steps, 4 * size)
-    state = cell = np.zeros((pages, size), np.float32)
+    state, cell = start or [np.zeros((pages, size), np.float32)] * 2
     states, kept = np.empty((pages, steps, size), np.float32), []
     for t in range(steps):
         z = given[:, t] + state @ weights[inputs:-1]
@@ -189,7 +194,16 @@ def _lstm(x: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, list]:
         state = show * shown
         states[:, t] = state
         kept.append((let, keep, show, new, past, shown, before))
-    return states, kept
+    return states, kept, (state, cell)
+
+
+def _states(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The states alone, found some blocks at a time."""
+    out, reached = [], None
+    for first in range(0, x.shape[1], 512):
+        states, _, reached = _lstm(x[:, first : first + 512], weights, reached)
+        out.append(states)
+    return np.concatenate(out, axis=1)
 
 
 def _lstm_slopes(x: np.ndarray, weights: np.ndarray, kept: list, slopes: np.ndarray) -> np.ndarray:
@@ -237,21 +251,34 @@ class BlockLabeller:
         return BlockLabeller(make(INPUTS + size + 1, 4 * size), make(INPUTS + size + 1, 4 * size), make(2 * size + 1))
 
     def _run(self, x: np.ndarray, turned: np.ndarray) -> tuple:
-        ahead, kept = _lstm(x, self.ahead)
+        ahead, kept, _ = _lstm(x, self.ahead)
         reverse = np.take_along_axis(x, turned[:, :, None], 1)
-        back, kept_back = _lstm(reverse, self.back)
+        back, kept_back, _ = _lstm(reverse, self.back)
         both = np.concatenate([ahead, np.take_along_axis(back, turned[:, :, None], 1)], axis=2)
-        return _gate(both @ self.last[:-1] + self.last[-1]), both, kept, reverse, kept_back
+        return self._chances(both), both, kept, reverse, kept_back
+
+    def _chances(self, both: np.ndarray) -> np.ndarray:
+        return _gate(both @ self.last[:-1] + self.last[-1])
+
+    def label(self, pages: list[np.ndarray], together: int = 16_384) -> list[np.ndarray]:
+        """For every block of every page, the chance that it belongs to the main text.
 
-    def label(self, pages: list[np.ndarray], together: int = 256) -> list[np.ndarray]:
-        """For every block of every page, the chance that it belongs to the main text."""
+        Pages of about equal length are read side by side, as many as have
+        ``together`` blocks with their padding; a longer page is read alone.
+        """
         out: list[np.ndarray] = [np.zeros(0)] * len(pages)
         order = sorted((i for i, p in enumerate(pages) if len(p)), key=lambda i: len(pages[i]))
-        for begin in range(0, len(order), together):
-            some = order[begin : begin + together]
-            x, _, turned = _padded([pages[i] for i in some])
-            for i, chances in zip(some, self._run(x, turned)[0]):
+        begin = 0
+        while begin < len(order):
+            end = begin + 1
+            while end < len(order) and (end + 1 - begin) * len(pages[order[end]]) <= together:
+                end += 1
+            x, _, turned = _padded([pages[i] for i in order[begin:end]])
+            back = _states(np.take_along_axis(x, turned[:, :, None], 1), self.back)
+            both = np.concatenate([_states(x, self.ahead), np.take_along_axis(back, turned[:, :, None], 1)], axis=2)
+            for i, chances in zip(order[begin:end], self._chances(both)):
                 out[i] = chances[: len(pages[i])]
+            begin = end
         return out
 
     def learn(self, pages: list[np.ndarray], labels: list[np.ndarray], rng: np.random.Generator, rounds: int = 8) -> None:
@@ -319,7 +346,10 @@ def made_up_page(texts: list[str], rng: np.random.Generator) -> tuple[list, np.n
 
 
 def train_labeller(pages: DataFrame, sample: int = 200, layouts: int = 2000, seed: int = 5) -> BlockLabeller:
-    """Train on ``layouts`` invented pages with texts of at most ``sample`` pages, chosen by a hash of the html."""
+    """Train on ``layouts`` invented pages with texts of at most ``sample`` pages, chosen by a hash of the html.
+
+    Of a block of text, the first 2,000 characters are used to fill a layout.
+    """
     hashed = pages.select("html", F.xxhash64("html").alias("hash")).dropna()
     picked = [row["hash"] for row in hashed.select("hash").distinct().orderBy("hash").limit(sample).collect()]
     chosen = hashed.filter(F.col("hash").isin(picked)).dropDuplicates(["hash"])
@@ -341,9 +371,11 @@ def main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            blocks = [page_blocks(html) for html in rows["html"]]
-            chances = held.value.label([block_vectors(b) for b in blocks])
-            texts = ["\n".join(text for (_, text, _), p in zip(b, own) if p >= 0.5) for b, own in zip(blocks, chances)]
+            texts = []
+            for _, some in slices(rows["html"].tolist(), 1 << 22):
+                blocks = [page_blocks(html) for html in some]
+                chances = held.value.label([block_vectors(b) for b in blocks])
+                texts += ["\n".join(text for (_, text, _), p in zip(b, own) if p >= 0.5) for b, own in zip(blocks, chances)]
             yield pd.DataFrame({"page_id": rows["page_id"].astype("Int64"), "url": rows["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))

@@ -224,7 +224,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500) ->
 
     ``labels`` has doc_id and toxic (0 or 1). At most ``per_class`` documents of
     each label are read, chosen by a hash of doc_id; this bounds the work on the
-    driver, whatever the size of the corpus. Rows with a null are left out, and
+    driver, whatever the size of the corpus. The labels of neighbouring words are
+    learned from 120 words in a row of each. Rows with a null are left out, and
     a document labelled both ways counts as toxic.
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -244,3 +245,18 @@ def test_without_labels_every_document_is_clean(spark):
         assert [(r.predicted, r.spans) for r in scored] == [(0, [])] * 3
         assert toxicity.without_toxic(docs, none).count() == 3
     assert toxicity.without_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_a_very_long_page_is_labelled_in_bounded_memory():
+    cell = (("table", "tr", "td"), "some cell of a table", 0)
+    rng = np.random.default_rng(4)
+    short = [[cell] * int(n) for n in rng.integers(1, 60, 255)]
+    labeller = page_text.BlockLabeller.fresh(rng)
+    pages = [page_text.block_vectors(b) for b in [[cell] * 20_000, *short]]
+    tracemalloc.start()
+    together = labeller.label(pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * pages[0].nbytes + 50_000_000
+    for page, chances in zip(pages[1:20], together[1:20]):
+        assert np.allclose(labeller._run(*page_text._padded([page])[::2])[0][0], chances, atol=1e-5)
