@@ -6,11 +6,12 @@ import math
 import os
 from collections import defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from diskledger.operators import ingest
+from diskledger.operators import closeness, ingest
 from diskledger.plans import reads, writes
 from diskledger.sources.catalog import new_location
 from tests.sequential_model import Model
@@ -193,3 +194,21 @@ def test_forecast_ends_with_the_written_balances(spark, name):
         freed[disk, day] += (model.disks[disk][2] if disk in stored else 0) - before
     got = {(r.disk_id, r.day): r.free_space_left for r in writes.disk_fill_forecast(spark, folder).collect()}
     assert got == {(d, day): free + sum(freed[d, e] for e in days if e <= day) for d, free in stored.items() for day in days}
+
+
+@pytest.mark.parametrize("first_block", [2, 1000])
+def test_close_files_in_blocks_equal_brute_force(spark, monkeypatch, first_block):
+    """Files on one to thirty of few disks, so that many share half of them, and some none."""
+    monkeypatch.setattr(closeness, "FIRST_BLOCK", first_block)
+    monkeypatch.setattr(closeness, "BLOCK_GROWTH", 3)
+    rng = np.random.default_rng(9)
+    on = {f: set(rng.choice(40, int(n), replace=False).tolist()) for f, n in enumerate(rng.choice([0, 1, 2, 3, 4, 5, 6, 9, 30], 150), 1)}
+    on |= {f: {1, 2, 3, 4, 5} for f in range(200, 230)}
+    files = spark.createDataFrame([(f,) for f in on], "file_id long")
+    links = spark.createDataFrame([(f, d) for f, ds in on.items() for d in ds] + [(200, 1)], "file_id long, disk_id long")
+    want = set()
+    for f, ds in on.items():
+        close = sorted(g for g, es in on.items() if g != f and 2 * len(ds & es) >= len(ds))
+        want |= {(f, rank, g) for rank, g in enumerate(close[:10], 1)}
+    got = closeness.close_files(files, links).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
