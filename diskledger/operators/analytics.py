@@ -310,3 +310,33 @@ def free_space_by_day(disks: DataFrame, applied: DataFrame) -> DataFrame:
         .join(freed, ["disk_id", "day"], "left")
         .select("disk_id", "day", (F.col("free_space") + F.coalesce(F.sum("freed").over(so_far), F.lit(0))).alias("free_space_left"))
     )
+
+
+def disk_failure_impact(c: Catalog) -> DataFrame:
+    """What each disk's failure alone would lose, and which disk would then hold the most last copies.
+
+    Returns disk_id, files_lost and bytes_lost (files with no other copy),
+    files_exposed and bytes_exposed (files with one other copy), and next_disk_id,
+    the disk with most bytes of the exposed files; null if there are none.
+    """
+    # The lowest and highest disk tell both copies of a file, so no list of disks is gathered.
+    held = c.file_placements.groupBy("file_id").agg(F.min("disk_id").alias("a"), F.max("disk_id").alias("b"), F.count_distinct("disk_id").alias("n"))
+    sized = held.filter("n <= 2").join(c.files.select("file_id", "size_needed"), "file_id")
+    # Each copy with the disk of the other one, if there is one.
+    copies = F.expr("""inline(if(n = 2,
+        array(named_struct('disk_id', a, 'other', b), named_struct('disk_id', b, 'other', a)),
+        array(named_struct('disk_id', a, 'other', CAST(NULL AS BIGINT)))))""")
+    shared = (
+        sized.select("size_needed", copies)
+        .groupBy("disk_id", "other")
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("size_needed").alias("bytes"))
+    )
+    lost, exposed = F.col("other").isNull(), F.col("other").isNotNull()
+    per_disk = shared.groupBy("disk_id").agg(
+        *(F.sum(F.when(kind, F.col(of))).alias(f"{of}_{name}") for name, kind in (("lost", lost), ("exposed", exposed)) for of in ("files", "bytes")),
+        F.min(F.when(exposed, F.struct((-F.col("bytes")).alias("less"), "other"))).alias("next"),
+    )
+    counts = ["files_lost", "bytes_lost", "files_exposed", "bytes_exposed"]
+    return c.disks.select("disk_id").join(per_disk, "disk_id", "left").select(
+        "disk_id", *(F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in counts), F.col("next.other").alias("next_disk_id")
+    )

@@ -143,3 +143,8 @@ def fitting_files_by_key(spark: SparkSession, folder: str) -> DataFrame:
 def last_copies_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Files that the requested disk deletes would leave on no disk."""
     return analytics.last_copies_at_risk(read_catalog(spark, folder), read_log(spark, folder, "delete_requests"))
+
+
+def disk_failure_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that each disk's failure would lose, or leave with a single copy."""
+    return analytics.disk_failure_impact(read_catalog(spark, folder))
