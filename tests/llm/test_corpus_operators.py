@@ -91,6 +91,39 @@ def test_mix_takes_what_each_source_should_give(docs):
     assert read.columns == docs.columns and read.agg(F.sum(mixing.word_count())).first()[0] == out.taken.sum()
 
 
+def test_mix_reads_sources_in_proportion_along_the_schedule(spark):
+    texts = [("abc"[i % 3], i, "word " * (5 + i % 7)) for i in range(3000)]
+    docs = spark.createDataFrame(texts, "source string, doc_id long, text string")
+    pieces = mixing.mix_documents(docs, block=16).filter("length > 0").toPandas()
+    assert pieces.slot.notna().all() and pieces.groupby("slot").length.sum().max() == 16
+    # Weights 5, 2 and 1 share all words, and so does every stretch of the written mix.
+    read = [r.source for r in mixing.mixed_documents(docs, block=16).collect()]
+    for start in range(0, len(read) - 400, 200):
+        shares = [read[start : start + 400].count(s) / 400 for s in "abc"]
+        assert np.allclose(shares, [5 / 8, 2 / 8, 1 / 8], atol=0.03)
+
+
+def brute_force_targets(sizes, repeats=3):
+    """Targets by sharing out again until no source is above ``repeats`` times its size."""
+    weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes))}
+    full = set()
+    while True:
+        left = sum(sizes.values()) - sum(repeats * sizes[s] for s in full)
+        rate = left / max(1, sum(w for s, w in weights.items() if s not in full))
+        above = {s for s in sizes if s not in full and weights[s] * rate > repeats * sizes[s]}
+        if not above:
+            return {s: repeats * sizes[s] if s in full else weights[s] * rate for s in sizes}
+        full |= above
+
+
+def test_targets_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    for _ in range(3):
+        sizes = {f"s{i}": int(10 ** rng.uniform(0, 5)) for i in range(8)}
+        out = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long"))
+        assert {r.source: r.target for r in out.collect()} == pytest.approx(brute_force_targets(sizes))
+
+
 def test_every_token_is_packed_once(docs):
     from tokenizers import Tokenizer
 
