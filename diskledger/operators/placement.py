@@ -172,7 +172,7 @@ def _with_links(rows: DataFrame) -> DataFrame:
     )
 
 
-def _freed_before(rows: DataFrame, amounts: list[str]) -> DataFrame:
+def freed_before(rows: DataFrame, amounts: list[str]) -> DataFrame:
     """Replace each of ``amounts`` by its sum over the disk's earlier requests, stretch by stretch."""
     rows = rows.withColumn("_from", F.col("seq") - F.pmod("seq", F.lit(STRETCH)))
     earlier = Window.partitionBy("disk_id").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
@@ -196,7 +196,7 @@ def _settled_by_bounds(live: DataFrame) -> tuple[DataFrame, DataFrame]:
         refund = F.when(F.col("before"), stored)
         least = F.when(may_place, -size).when(F.col("is_place") | ~F.col("before"), zero).otherwise(F.coalesce(refund, F.least(stored, zero)))
         most = F.when(places, -size).when(F.col("is_place") | ~F.col("before"), zero).otherwise(F.coalesce(refund, F.greatest(stored, zero)))
-        rows = _freed_before(rows.withColumns({"least": least, "most": most}), ["least", "most"])
+        rows = freed_before(rows.withColumns({"least": least, "most": most}), ["least", "most"])
         fits = F.when(size <= F.col("free0") + F.col("least"), F.lit(True)).when(size > F.col("free0") + F.col("most"), F.lit(False))
         rows = _with_links(rows.withColumn("fits", fits)).drop("least", "most")
         rows = materialize(rows, "placement-bounds")
@@ -204,7 +204,7 @@ def _settled_by_bounds(live: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = rows.withColumn("settled", known)
     settled = materialize(_outcomes(rows.filter("settled")), "placement-settled")
     freed = settled.select("seq", F.col("freed").alias("settled_freed"))
-    summed = _freed_before(rows.join(freed, "seq", "left").fillna(0, ["settled_freed"]), ["settled_freed"])
+    summed = freed_before(rows.join(freed, "seq", "left").fillna(0, ["settled_freed"]), ["settled_freed"])
     return settled, summed.filter("NOT settled").drop("fits", "settled")
 
 

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diskledger.operators import allocation, analytics, attachment, checks, deletes, ingest, placement, rows
+from diskledger.operators import allocation, analytics, attachment, checks, deletes, ingest, placement, request_reports, rows
 from diskledger.sources.catalog import (
     Catalog,
     new_location,
@@ -268,6 +268,18 @@ def disk_fill_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.free_space_by_day(c.disks, applied)
 
 
+def placement_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each file came to each disk and when it left, by the placement log."""
+    c = read_catalog(spark, folder)
+    _, applied = placement.apply_placement_log(c, read_log(spark, folder, "placement_requests"))
+    return request_reports.placement_history(c, applied)
+
+
+def missing_disk_space(spark: SparkSession, folder: str) -> DataFrame:
+    """How much larger each disk would have to be for the placement log to find room."""
+    return request_reports.missing_disk_space(read_catalog(spark, folder), read_log(spark, folder, "placement_requests"))
+
+
 def _logs(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
     return {n: read_log(spark, folder, n) for n in names}
 
