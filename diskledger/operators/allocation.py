@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from diskledger.operators.placement import freed_before
 from diskledger.sources.catalog import Catalog, materialize
 
 _PLACE = "_place"
@@ -148,3 +149,89 @@ def place_unplaced_files(c: Catalog) -> tuple[Catalog, DataFrame]:
     links = c.file_placements.select("file_id", "disk_id").unionByName(placed.select("file_id", "disk_id"))
     disks = c.disks.drop("free_space").join(_less(c.disks.select("disk_id", "free_space"), placed), "disk_id")
     return c.with_tables(file_placements=links, disks=disks.select(*c.disks.columns)), found
+
+
+def _to_emptiest(copies: DataFrame, free: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Offer each file the emptiest disk that lacks it.
+
+    Returns the copies that disks take, smallest first while they fit, and all
+    copies that could still go somewhere: the others fit on no disk that lacks their file.
+    """
+    ranks = materialize(_numbered(free, [F.desc("free_space"), "disk_id"], "rank"), "disks_by_room")
+    # The disks that hold a file have ascending ranks; the first gap among them is the disk to offer.
+    by_rank = Window.partitionBy("file_id").orderBy("rank")
+    skipped = (
+        held.join(copies.select("file_id"), "file_id", "left_semi")
+        .join(ranks.select("disk_id", "rank"), "disk_id")
+        .withColumn("_before", F.row_number().over(by_rank) - 1)
+        .groupBy("file_id")
+        .agg(F.count_if(F.col("rank") == F.col("_before")).alias("rank"))
+    )
+    offered = materialize(
+        copies.join(skipped, "file_id", "left")
+        .withColumn("rank", F.coalesce("rank", F.lit(0)))
+        .join(ranks, "rank")
+        .filter("size_needed <= free_space"),
+        "offered_disks",
+    )
+    in_turn = _numbered(offered.dropDuplicates(["file_id"]), ["disk_id", "size_needed", "copy"], "seq")
+    taken = freed_before(in_turn.withColumn("before", F.col("size_needed")), ["before"]).filter("before + size_needed <= free_space")
+    return taken, offered.select(*copies.columns)
+
+
+def find_other_disks(copies: DataFrame, disks: DataFrame, held: DataFrame) -> DataFrame:
+    """file_id, disk_id, size_needed, new_disk_id: another disk for each copy of a file, or null.
+
+    ``copies`` has file_id, disk_id and size_needed, ``disks`` those to choose from
+    with their free_space, ``held`` the files (file_id, disk_id) on them, each once. No disk gets
+    a file twice. A copy gets none only if, in the end, every disk without the file has too little space.
+
+    Room is found for all copies at once, whatever the disks hold; few copies
+    then meet their own file. These are offered the emptiest disk that lacks it, and what
+    that disk can't take goes through both steps again.
+    """
+    copies = materialize(_numbered(copies.select("file_id", "disk_id", "size_needed"), ["disk_id", "file_id"], "copy"), "copies")
+    waiting = copies.select("copy", "file_id", "size_needed")
+    free = materialize(disks.select("disk_id", "free_space"), "allocation_free")
+    moved = copies.sparkSession.createDataFrame([], "copy long, new_disk_id long")
+    at_once = True
+    while not waiting.isEmpty():
+        if at_once:
+            found = find_disks(waiting.select(F.col("copy").alias("file_id"), "size_needed"), free).filter("disk_id IS NOT NULL")
+            taken = (
+                found.select(F.col("file_id").alias("copy"), "disk_id")
+                .join(waiting, "copy")
+                .join(held, ["file_id", "disk_id"], "left_anti")
+                .dropDuplicates(["file_id", "disk_id"])
+            )
+        else:
+            taken, waiting = _to_emptiest(waiting, free, held)
+        taken = materialize(taken.select("copy", "file_id", "disk_id", "size_needed"), "moved_copies")
+        moved = moved.unionByName(taken.select("copy", F.col("disk_id").alias("new_disk_id")))
+        held = held.unionByName(taken.select("file_id", "disk_id"))
+        free = materialize(_less(free, taken), "allocation_free")
+        waiting = materialize(waiting.join(taken.select("copy"), "copy", "left_anti"), "waiting_copies")
+        at_once = not at_once
+    return copies.join(moved, "copy", "left").drop("copy")
+
+
+def retire_disks(c: Catalog, requests: DataFrame) -> tuple[Catalog, DataFrame]:
+    """Move the files off all disks that ``requests`` ask to delete, then delete those disks.
+
+    Returns the new catalog and one row per file on a deleted disk: file_id,
+    disk_id, size_needed, new_disk_id (null if no other disk can take it).
+    """
+    asked = requests.filter("entity = 'disk'").select(F.col("entity_id").alias("disk_id")).dropna().distinct()
+    staying = c.disks.join(asked, "disk_id", "left_anti")
+    links = c.file_placements.select("file_id", "disk_id").distinct()
+    held = materialize(links.join(asked, "disk_id", "left_anti").select("file_id", "disk_id"), "staying_links")
+    leaving = links.join(asked, "disk_id", "left_semi").join(c.files.select("file_id", "size_needed"), "file_id")
+    moves = materialize(find_other_disks(leaving, staying, held), "retired_copies")
+    taken = moves.dropna(subset="new_disk_id").select("file_id", F.col("new_disk_id").alias("disk_id"), "size_needed")
+    disks = staying.drop("free_space").join(_less(staying.select("disk_id", "free_space"), taken), "disk_id")
+    new = c.with_tables(
+        disks=disks.select(*c.disks.columns),
+        file_placements=held.unionByName(taken.select("file_id", "disk_id")),
+        ram_attachments=c.ram_attachments.join(asked, "disk_id", "left_anti").select(*c.ram_attachments.columns),
+    )
+    return new, moves

@@ -261,6 +261,20 @@ def place_unplaced_files(spark: SparkSession, folder: str, target: str | None =
     return spark.read.parquet(table_path(out, "outcomes"))
 
 
+def retire_disks(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Move the files off disks that are to be deleted, then delete those disks.
+
+    The new disks and links are written under ``target`` with the moves: file_id,
+    disk_id, new_disk_id (null if no other disk can take the file).
+    """
+    c = read_catalog(spark, folder)
+    new, moves = allocation.retire_disks(c, read_log(spark, folder, "delete_requests"))
+    out = target or new_location(spark, "retire_disks")
+    changed = {t: new.table(t) for t in ("disks", "file_placements", "ram_attachments")}
+    write_tables({**changed, "moves": moves.select("file_id", "disk_id", "new_disk_id")}, out, list(c.sources.values()))
+    return spark.read.parquet(table_path(out, "moves"))
+
+
 def disk_fill_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Free space left on every disk after each day of the placement log."""
     c = read_catalog(spark, folder)

@@ -7,9 +7,9 @@ import os
 import numpy as np
 import pytest
 
-from diskledger.operators.allocation import find_disks
+from diskledger.operators.allocation import find_disks, find_other_disks
 from diskledger.plans import writes
-from diskledger.sources.catalog import new_location, read_catalog, table_path
+from diskledger.sources.catalog import new_location, read_catalog, read_log, table_path
 
 
 def check_laws(found, sizes, free):
@@ -59,3 +59,51 @@ def test_unplaced_files_are_stored(spark, name):
     assert sorted(new_disks) == sorted((*r[:3], left[r.disk_id], r.cost_per_byte) for r in c.disks.collect())
     new_links = [tuple(r) for r in spark.read.parquet(table_path(target, "file_placements")).collect()]
     assert sorted(new_links) == sorted(links + [(r.file_id, r.disk_id) for r in found if r.disk_id is not None])
+
+
+def check_moves(moves, held, sizes, free):
+    """The free space left on each disk, after checking that copies go only where they may, and stay out only where they must."""
+    left, holds = dict(free), set(held)
+    for file, disk in moves:
+        if disk is not None:
+            assert (file, disk) not in holds
+            holds.add((file, disk))
+            left[disk] -= sizes[file]
+    assert min(left.values(), default=0) >= 0
+    for file in {f for f, d in moves if d is None}:
+        assert all((file, d) in holds or room < sizes[file] for d, room in left.items())
+    return left
+
+
+@pytest.mark.parametrize("free", [[10_000, 60, 50], [40] * 12, [0, 7], []], ids=["one roomy disk that holds all", "tight", "nearly full", "none"])
+def test_copies_move_to_disks_without_their_file(spark, free):
+    rng = np.random.default_rng(4)
+    sizes = dict(enumerate([0, 0, *rng.integers(1, 12, 40).tolist()]))
+    held = [(f, 0) for f in sizes] if free else []
+    leaving = [(f, d, sizes[f]) for f in sizes for d in (100, 101)]
+    copies = spark.createDataFrame(leaving, "file_id long, disk_id long, size_needed long")
+    disks = spark.createDataFrame(list(enumerate(free)), "disk_id long, free_space long")
+    out = find_other_disks(copies, disks, spark.createDataFrame(held, "file_id long, disk_id long")).collect()
+    assert sorted((r.file_id, r.disk_id, r.size_needed) for r in out) == sorted(leaving)
+    check_moves([(r.file_id, r.new_disk_id) for r in out], held, sizes, dict(enumerate(free)))
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_retired_disks_leave_their_files_to_others(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    target = new_location(spark, "test_retired")
+    moves = [tuple(r) for r in writes.retire_disks(spark, folder, target).collect()]
+    c = read_catalog(spark, folder)
+    asked = {r.entity_id for r in read_log(spark, folder, "delete_requests").filter("entity = 'disk'").collect()}
+    links = {tuple(r) for r in c.file_placements.collect()}
+    held = {link for link in links if link[1] not in asked}
+    assert moves and sorted(m[:2] for m in moves) == sorted(links - held)
+    free = {r.disk_id: r.free_space for r in c.disks.collect() if r.disk_id not in asked}
+    left = check_moves([(f, new) for f, _, new in moves], held, {r.file_id: r.size_needed for r in c.files.collect()}, free)
+
+    def written(table):
+        return sorted(tuple(r) for r in spark.read.parquet(table_path(target, table)).collect())
+
+    assert written("disks") == sorted((*r[:3], left[r.disk_id], r.cost_per_byte) for r in c.disks.collect() if r.disk_id in left)
+    assert written("file_placements") == sorted([*held, *((f, new) for f, _, new in moves if new is not None)])
+    assert written("ram_attachments") == sorted(tuple(r) for r in c.ram_attachments.collect() if r.disk_id not in asked)
