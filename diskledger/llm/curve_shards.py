@@ -9,7 +9,7 @@ any of them skips most files by their minimum and maximum.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diskledger.llm.ranks import ranked
@@ -40,30 +40,50 @@ def curve_index(levels: str, dimensions: int, bits: int = LEVEL_BITS) -> Column:
     )
 
 
-def as_number(column: str, kind: str) -> Column:
-    """A number in the column's own order; of text, the first seven bytes count. Null comes first."""
-    if kind == "string":
-        head = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 7)), 14, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(F.col(column).cast("double"), F.lit(float("-inf")))
+def text_edges(rows: DataFrame, column: str, levels: int) -> list[str]:
+    """Values of a text column that end its first ``levels`` - 1 levels, each with about equally many rows.
+
+    A value with the rows of several levels stands there as often. Null counts as empty.
+    """
+    total = rows.count()
+    if not total:
+        return []
+    values = rows.groupBy(F.coalesce(column, F.lit("")).alias("value")).agg(F.count("*").alias("held"))
+    placed = ranked(values, ["value"]).withColumn("block", F.expr("rank DIV 65536"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("block").agg(F.sum("held").alias("sum"))  # one row for 65,536 values
+    starts = blocks.select("block", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("start"))
+    upto = F.col("start") + F.sum("held").over(Window.partitionBy("block").orderBy("rank"))
+    ends = (
+        placed.join(starts, "block")
+        .withColumn("upto", upto)
+        .select("value", F.expr(f"upto * {levels} DIV {total} - (upto - held) * {levels} DIV {total}").cast("int").alias("times"))
+        .filter("times > 0")
+        .collect()  # at most one row for each level
+    )
+    return sorted(r["value"] for r in ends for _ in range(r["times"]))[: levels - 1]
 
 
 def on_curve(rows: DataFrame, dimensions: list[str], name: str = "curve", bits: int = LEVEL_BITS) -> DataFrame:
     """``rows`` with ``name``: each row's place on the curve through ``dimensions``.
 
-    The bounds of the levels, 2**bits - 1 numbers a column, are quantiles over
-    all rows.
+    The bounds of the levels, 2**bits - 1 values a column, are quantiles over
+    all rows, of numbers as of texts. Null comes first.
     """
     kinds = dict(rows.dtypes)
-    numbers = [as_number(c, kinds[c]) for c in dimensions]
-    shares = F.array(*(F.lit(i / 2**bits) for i in range(1, 2**bits)))
-    bounds = rows.agg(*(F.percentile_approx(n, shares, F.lit(1000)).alias(f"b{i}") for i, n in enumerate(numbers))).first()
-    levels = [F.size(F.filter(F.lit(list(b or [])), lambda edge, n=n: edge < n)) for b, n in zip(bounds, numbers)]
-    return (
-        rows.withColumn("__levels", F.array(*levels) if any(bounds) else F.array(*(F.lit(0) for _ in numbers)))
-        .withColumn(name, curve_index("__levels", len(dimensions), bits))
-        .drop("__levels")
-    )
+    texts = [c for c in dimensions if kinds[c] == "string"]
+    values = {c: F.coalesce(c, F.lit("")) if c in texts else F.coalesce(F.col(c).cast("double"), F.lit(float("-inf"))) for c in dimensions}
+    edges = {c: text_edges(rows, c, 2**bits) for c in texts}
+    numbers = [c for c in dimensions if c not in texts]
+    if numbers:
+        shares = F.array(*(F.lit(i / 2**bits) for i in range(1, 2**bits)))
+        found = rows.agg(*(F.percentile_approx(values[c], shares, F.lit(1000)) for c in numbers)).first()
+        edges |= {c: list(own or []) for c, own in zip(numbers, found)}
+
+    def level(c: str) -> Column:
+        return F.size(F.filter(F.lit(edges[c]), lambda edge: edge < values[c])) if edges[c] else F.lit(0)
+
+    return rows.withColumn("__levels", F.array(*map(level, dimensions))).withColumn(name, curve_index("__levels", len(dimensions), bits)).drop("__levels")
 
 
 def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
@@ -72,8 +92,8 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     The curve runs through source, language and length. Shards are runs of it
     whose row counts differ by one at most (the law "rows"); ``slot`` counts a
     shard's rows from 0 in curve order. ``size`` is the text's UTF-8 length plus
-    16; a null text counts as empty. Equal texts lie close together, but a large
-    group of them spans several shards, since none may hold more than its share.
+    16; a null text counts as empty. Equal texts of one source and language lie side
+    by side; a large group of them spans several shards, since none may hold more than its share.
     ``grown_shard`` is null: this law moves rows between shards when one is added.
     """
     text = F.coalesce("text", F.lit(""))

@@ -174,7 +174,7 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE, sample: int = 20_00
         a, b = np.nonzero(linked)
         for at in range(0, len(a), 65_536):
             some = slice(at, at + 65_536)
-            linked[a[some], b[some]] = np.einsum("nd,nd->n", q[a[some]], x[b[some]]) >= cosine - 1e-12
+            linked[a[some], b[some]] = np.einsum("nd,nd->n", q[a[some]], x[b[some]]) >= cosine
         ids, others = queries["node"].to_numpy(), members["node"].to_numpy()
         linked &= (ids[:, None] != others) & (queries["length"].to_numpy()[:, None] == members["length"].to_numpy())
         if not linked.any():

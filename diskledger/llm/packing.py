@@ -10,6 +10,7 @@ its length.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import unicodedata
@@ -32,14 +33,36 @@ from diskledger.sources.catalog import materialize
 SEQUENCE = 4096
 END_OF_DOCUMENT = 2
 
+# What a tokenizer does before its model, if ids can be put together from those of words:
+# lower case, and runs of letters, single digits and runs of signs for themselves.
+_NORMALIZER = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _SPLIT}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+
+def works_by_words(tokenizer: Tokenizer) -> bool:
+    """Whether the ids of a text are those of its words, lower-cased and split as above."""
+    own = json.loads(tokenizer.to_str())
+    normalizer, splitter = own["normalizer"] or {}, own["pre_tokenizer"] or {}
+    return (
+        normalizer.get("normalizers") == _NORMALIZER
+        and splitter.get("pretokenizers") == _SPLITTERS
+        and own["model"]["type"] == "BPE"
+        and all(token["special"] for token in own["added_tokens"])
+    )
+
 
 class WordTokenizer:
     """Token ids of whole texts, remembering the ids of words met before.
 
-    The tokenizer treats every stretch between spaces, and every run of letters
-    or of signs in it, by itself, so ids can be put together from those of the
-    parts. Texts that its normalisation could change across parts (not in NFC,
-    or with letters whose lower case depends on their place) go to it whole.
+    A tokenizer that :func:`works_by_words` treats every stretch between spaces, and
+    every run of letters or of signs in it, by itself, so ids can be put together from
+    those of the parts. Texts that its normalisation could change across parts (not in NFC,
+    or with letters whose lower case depends on their place) go to it whole, and so do
+    all texts of other tokenizers. Names of special tokens in a text are ordinary text.
     """
 
     _PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
@@ -49,7 +72,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = True
+        self.by_words = works_by_words(self.tokenizer)
         self.most = most
         self.parts: dict[str, bytes] = {}
         self.stretches: dict[str, bytes] = {}
@@ -72,7 +96,7 @@ class WordTokenizer:
 
     def ids(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        if not unicodedata.is_normalized("NFC", text):
+        if not self.by_words or not unicodedata.is_normalized("NFC", text):
             return self._encode(text)
         if max(len(self.parts), len(self.stretches)) > self.most:
             self.parts.clear()

@@ -82,6 +82,28 @@ def test_shards_hold_all_rows_evenly(docs):
     assert all(sorted(s) == list(range(len(s))) for _, s in out.groupby("shard").slot)
 
 
+def test_texts_with_a_common_beginning_get_levels_of_their_own(spark):
+    counts = {None: 3, "": 1, **{f"https://site-{i:02}.example/": 2 + i % 5 for i in range(40)}, "https://site-07.example/a": 90}
+    rows = spark.createDataFrame([(s,) for s, n in counts.items() for _ in range(n)], "source string")
+    values = sorted((r.source or "") for r in rows.collect())
+    edges = curve_shards.text_edges(rows, "source", 8)
+    # The edge of a level is the value of the row that completes its share.
+    assert edges == [values[-(-len(values) * i // 8) - 1] for i in range(1, 8)]
+    assert curve_shards.text_edges(rows.limit(0), "source", 8) == []
+
+
+def test_files_in_curve_order_are_narrow_in_every_column(spark, tmp_path):
+    cells = [(f"https://site-{a:02}.example/", b, None if a else "x") for a in range(32) for b in range(32)]
+    rows = spark.createDataFrame(cells, "source string, size long, lang string")
+    path = str(tmp_path / "sorted")
+    curve_shards.write_in_curve_order(rows, ["source", "size"], path, 16)
+    back = spark.read.parquet(path)
+    assert sorted(back.select("source", "size").collect()) == sorted(c[:2] for c in cells)
+    spans = back.groupBy(F.input_file_name().alias("file")).agg(F.min("source"), F.max("source"), F.min("size"), F.max("size")).collect()
+    read = lambda low, high, value: sum(r[low] <= value <= r[high] for r in spans) / len(spans)
+    assert np.mean([read(1, 2, c[0]) for c in cells]) < 0.5 and np.mean([read(3, 4, c[1]) for c in cells]) < 0.5
+
+
 def test_mix_takes_what_each_source_should_give(docs):
     out = mixing.words_taken(mixing.mix_documents(docs, block=64)).toPandas()
     assert len(out) == docs.count() and (out.taken <= 3 * out["size"]).all()
@@ -141,6 +163,20 @@ def test_every_token_is_packed_once(docs):
     assert out.length.sum() == out.drop_duplicates(["doc_id", "doc_tokens"]).doc_tokens.sum() + out[out.doc_id == 3].length.sum() / 2
 
 
+@pytest.mark.parametrize("name,by_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_ids_equal_those_of_whole_texts(name, by_words):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    whole, own = Tokenizer.from_file(path), packing.WordTokenizer(path)
+    whole.encode_special_tokens = True
+    assert own.by_words == by_words
+    texts = ["Hello World", "a  b\n\tc ", "It's 1234 o'clock, isn't it?!", "Größe café cafe\u0301 İstanbul ΟΔΟΣ", "数字 ١٢٣ ½ ² привет हिन्दी"]
+    texts += ["a <|endoftext|> b<|startoftext|>", "x_y __init__ a-b 'S", "\u00a0\u2003\u200b\x1c 🙂👍🏽", "", " "]
+    for text in texts:
+        assert np.frombuffer(own.ids(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_chat_examples_give_the_turns_back(spark):
     said = [r"a\b <|end|> |> <|", "", None, "<", "\\", "x" * 50_000, "é\n<|assistant|>"]
     roles = ["system", "user", "assistant", "user", "assistant", "assistant", "user"]
