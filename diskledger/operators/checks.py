@@ -221,21 +221,25 @@ _LINK_PARENTS = {
 }
 
 
+def row_faults(table: str) -> dict[str, Column]:
+    """What can be wrong with a stored row by itself: each check's name, and whether a row fails it."""
+    fields = CATALOG_SCHEMAS[table].fields
+    ints = [f.name for f in fields if f.dataType.simpleString() == "bigint"]
+    faults = {
+        "not_null": any_of([F.col(f.name).isNull() for f in fields]),
+        "int_range": any_of([~fits_int32(F.col(n)) for n in ints]),
+    }
+    if table in ("files", "disks", "rams"):
+        faults["rules"] = any_of([~rule_holds(F.col(n), RULES_BY_COLUMN[n][1]) for n in ints if n in RULES_BY_COLUMN])
+    return faults
+
+
 def catalog_integrity_report(c: Catalog) -> DataFrame:
     """table_name, check_name, violations: 20 rows, 0 where a check finds nothing."""
     parts = []
     for table, key in _TABLE_KEYS.items():
         df = c.table(table)
-        fields = CATALOG_SCHEMAS[table].fields
-        ints = [f.name for f in fields if f.dataType.simpleString() == "bigint"]
-        row_checks = {
-            "not_null": any_of([F.col(f.name).isNull() for f in fields]),
-            "int_range": any_of([~fits_int32(F.col(n)) for n in ints]),
-        }
-        if table in ("files", "disks", "rams"):
-            row_checks["rules"] = any_of(
-                [~rule_holds(F.col(n), RULES_BY_COLUMN[n][1]) for n in ints if n in RULES_BY_COLUMN]
-            )
+        row_checks = row_faults(table)
         if table in _LINK_PARENTS:
             flagged = df
             missing = []
@@ -327,5 +331,6 @@ __all__ = [
     "check_rules",
     "check_unique",
     "delivery_stats",
+    "row_faults",
     "with_reasons",
 ]
