@@ -13,7 +13,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from diskledger.operators import analytics
 from diskledger.sources import catalog as store
 from diskledger.sources.schemas import CATALOG_TABLES, SUMMARY_VIEWS
 
@@ -36,13 +38,13 @@ def clear_catalog(spark: SparkSession, folder: str, target: str | None = None) -
 
 
 @contextmanager
-def _database(spark: SparkSession, name: str | None) -> Iterator[str]:
+def _database(spark: SparkSession, name: str | None, buckets: int | None = None) -> Iterator[str]:
     """The named database, or a new one that is gone afterwards."""
     if name is not None:
         yield name
         return
     own = f"diskledger_{uuid.uuid4().hex[:12]}"
-    store.create_catalog_tables(spark, own, store.new_location(spark, "database"))
+    store.create_catalog_tables(spark, own, store.new_location(spark, "database"), buckets)
     try:
         yield own
     finally:
@@ -83,3 +85,29 @@ def catalog_in_database(spark: SparkSession, folder: str, database: str | None =
         store.clear_catalog_tables(spark, name)
         count("cleared")
     return spark.createDataFrame(counts, "stage string, object_name string, row_count long")
+
+
+def lookups_in_database(spark: SparkSession, folder: str, database: str | None = None, buckets: int = 64) -> DataFrame:
+    """entity, id, found: all files, disks and RAM modules that link requests name, looked up in a database.
+
+    The database's tables lie in ``buckets`` by key. Once filled, they answer any number of
+    lookups without being shuffled again; only the keys are. Without ``database``
+    the job fills one of its own, else it reads the named one as it is.
+    """
+    placements, attachments = (store.read_log(spark, folder, log) for log in ("placement_requests", "attach_requests"))
+
+    def look_up(name: str) -> DataFrame:
+        c = store.database_catalog(spark, name)
+        found = [
+            ("file", analytics.get_files(c, placements), "file_id"),
+            ("disk", analytics.get_disks(c, placements.select("disk_id").unionByName(attachments.select("disk_id"))), "disk_id"),
+            ("ram", analytics.get_rams(c, attachments), "ram_id"),
+        ]
+        parts = [part.select(F.lit(entity).alias("entity"), F.col(key).alias("id"), "found") for entity, part, key in found]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+    if database is not None:
+        return look_up(database)
+    with _database(spark, None, buckets) as name:
+        store.insert_catalog(spark, name, store.read_catalog(spark, folder), buckets)
+        return store.materialize(look_up(name), "lookups_in_database")

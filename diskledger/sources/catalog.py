@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from diskledger.sources.schemas import (
+    CATALOG_KEYS,
     CATALOG_SCHEMAS,
     CATALOG_TABLES,
     LOG_SCHEMAS,
@@ -171,12 +172,18 @@ def _qualified(database: str, name: str) -> str:
     return f"`{database}`.`{name}`"
 
 
-def create_catalog_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create the five tables and two summary views; existing ones are left alone."""
+def create_catalog_tables(spark: SparkSession, database: str, location: str | None = None, buckets: int | None = None) -> None:
+    """Create the five tables and two summary views; existing ones are left alone.
+
+    With ``buckets``, files, disks and RAM modules lie in that many buckets of their key, in
+    order, so that joins on the key read them where they are instead of shuffling them.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`" + (f" LOCATION '{location}'" if location else ""))
     for name, schema in CATALOG_SCHEMAS.items():
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {_qualified(database, name)} ({cols}) USING parquet")
+        key = CATALOG_KEYS[name]
+        bucketed = f" CLUSTERED BY ({key[0]}) SORTED BY ({key[0]}) INTO {buckets} BUCKETS" if buckets and len(key) == 1 else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_qualified(database, name)} ({cols}) USING parquet{bucketed}")
     db = database
     spark.sql(
         f"""CREATE VIEW IF NOT EXISTS {_qualified(db, 'disk_ram_summary')} AS
@@ -197,12 +204,20 @@ def create_catalog_tables(spark: SparkSession, database: str, location: str | No
     )
 
 
-def insert_catalog(spark: SparkSession, database: str, catalog: Catalog) -> None:
-    """Append the catalog's rows into the database tables."""
+def insert_catalog(spark: SparkSession, database: str, catalog: Catalog, buckets: int | None = None) -> None:
+    """Append the catalog's rows into the database tables; ``buckets`` as they were created with."""
     for name, df in catalog.tables().items():
+        key = CATALOG_KEYS[name]
+        if buckets and len(key) == 1:
+            df = df.repartition(buckets, key[0])  # one file for each bucket
         df.select(*CATALOG_SCHEMAS[name].fieldNames()).write.insertInto(_qualified(database, name))
 
 
+def database_catalog(spark: SparkSession, database: str) -> Catalog:
+    """The catalog that a database holds."""
+    return Catalog(**{t: spark.table(_qualified(database, t)) for t in CATALOG_TABLES})
+
+
 def clear_catalog_tables(spark: SparkSession, database: str) -> DataFrame:
     """Empty all five tables (links first, as a cascade would), keeping schemas and views."""
     for name in ["file_placements", "ram_attachments", "files", "disks", "rams"]:

@@ -19,6 +19,7 @@ Two patterns:
 from __future__ import annotations
 
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,9 +153,13 @@ def request_rate_by_hour(
     source: str | None = None,
     location: str | None = None,
     max_files: int | None = None,
+    lateness: str = LATENESS,
 ) -> DataFrame:
     """Placement requests per UTC hour of requested_at and action, from a stream.
 
+    Rows that come more than ``lateness`` behind later ones may not be counted; a warning
+    tells how many were left out in the latest batches that Spark keeps progress of.
+
     Each micro-batch writes the complete (small) table of hourly counts under
     its batch id; the answer is the last batch's table. A replayed batch
     writes the same table again, so restarts never double count.
@@ -168,7 +173,7 @@ def request_rate_by_hour(
     stream = (
         _source(spark, source or table_path(folder, "placement_requests"), "placement_requests", max_files)
         .withColumn("requested_at", F.to_timestamp(F.concat(F.col("requested_at").cast("string"), F.lit("+00:00"))))
-        .withWatermark("requested_at", LATENESS)
+        .withWatermark("requested_at", lateness)
         .dropDuplicatesWithinWatermark(["seq"])
         .groupBy(F.window("requested_at", "1 hour").start.alias("window_start"), "action")
         .agg(F.count(F.lit(1)).alias("requests"))
@@ -181,6 +186,9 @@ def request_rate_by_hour(
         .start()
     )
     query.awaitTermination()
+    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if late:
+        warnings.warn(f"{late} placement requests came more than {lateness} late and are not counted", stacklevel=2)
     counts = spark.read.parquet(counts_path)
     last = counts.agg(F.max("_batch").alias("_batch"))
     return (

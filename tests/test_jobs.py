@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -12,13 +13,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from diskledger.operators import checks
+from diskledger.operators import analytics, checks
 from diskledger.plans import nightly, tables, writes
 from diskledger.sources.catalog import (
     Catalog,
     SchemaMismatch,
     catalog_objects,
     create_catalog_tables,
+    database_catalog,
+    drop_catalog_tables,
+    insert_catalog,
     new_location,
     read_catalog,
     read_log,
@@ -254,3 +258,53 @@ def test_request_rate_counts_every_request_once(spark, sf001, tmp_path):
         F.date_trunc("hour", F.col("requested_at").cast("timestamp")).alias("window_start"), "action"
     ).agg(F.count(F.lit(1)).alias("requests"))
     assert rows(got) == rows(want, ["window_start", "action", "requests"])
+
+
+def test_requests_later_than_allowed_are_reported(spark, sf001, tmp_path, recwarn):
+    source = _split_log(spark, sf001, "placement_requests", 8, str(tmp_path / "arrivals"))
+    # Made up: the latest requests arrive first.
+    for i, path in enumerate(sorted(Path(source).iterdir(), reverse=True)):
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    counted = {}
+    for lateness in ("30 days", "1 minute"):
+        recwarn.clear()
+        got = request_rate_by_hour(spark, sf001, source=source, max_files=1, lateness=lateness)
+        told = [int(str(w.message).split()[0]) for w in recwarn if "not counted" in str(w.message)]
+        counted[lateness] = (got.agg(F.sum("requests")).first()[0], sum(told))
+    requests = read_log(spark, sf001, "placement_requests").select("seq").distinct().count()
+    assert counted["30 days"] == (requests, 0)
+    some, late = counted["1 minute"]
+    assert late > 0 and some < requests <= some + late
+
+
+def test_lookups_leave_bucketed_tables_where_they_are(spark, sf001):
+    db = f"lookups_{uuid.uuid4().hex[:8]}"
+    create_catalog_tables(spark, db, new_location(spark, "test_lookups"), 16)
+    c = read_catalog(spark, sf001)
+    insert_catalog(spark, db, c, 16)
+    stored = database_catalog(spark, db)
+    keys = read_log(spark, sf001, "placement_requests")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = analytics.get_files(stored, keys)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert rows(found) == rows(analytics.get_files(c, keys))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Above the stored table's scan, no exchange comes before the join.
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if f"{db}.files" in line)
+    depth = len(lines[scan])
+    for line in reversed(lines[: scan + 1]):
+        own = len(line) - len(line.lstrip(" :+-"))
+        if own < depth:
+            depth = own
+            assert "Exchange" not in line
+            if "Join" in line:
+                break
+    else:
+        raise AssertionError(plan)
+    named, own = (rows(tables.lookups_in_database(spark, sf001, name)) for name in (db, None))
+    assert named == own and {("file", r.file_id, r.found) for r in analytics.get_files(c, keys).collect()} <= set(own)
+    drop_catalog_tables(spark, db)
