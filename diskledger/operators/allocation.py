@@ -152,29 +152,32 @@ def place_unplaced_files(c: Catalog) -> tuple[Catalog, DataFrame]:
 
 
 def _to_emptiest(copies: DataFrame, free: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Offer each file the emptiest disk that lacks it.
+    """Offer the copies of each file the emptiest disks that lack it, a disk each.
 
     Returns the copies that disks take, smallest first while they fit, and all
-    copies that could still go somewhere: the others fit on no disk that lacks their file.
+    copies that could still go somewhere: for the others, no disk with room is left that lacks their file.
     """
     ranks = materialize(_numbered(free, [F.desc("free_space"), "disk_id"], "rank"), "disks_by_room")
-    # The disks that hold a file have ascending ranks; the first gap among them is the disk to offer.
-    by_rank = Window.partitionBy("file_id").orderBy("rank")
-    skipped = (
-        held.join(copies.select("file_id"), "file_id", "left_semi")
+    # Of a file's disks in ascending rank, the one with i before it has rank - i disks without the file
+    # before it. A copy with n copies before it gets the disk that has n of these before it.
+    by_rank, by_copy = (Window.partitionBy("file_id").orderBy(c) for c in ("rank", "copy"))
+    no_copy = [F.lit(None).cast("long").alias(c) for c in ("copy", "size_needed")]
+    passed = (
+        held.join(copies.select("file_id").distinct(), "file_id", "left_semi")
         .join(ranks.select("disk_id", "rank"), "disk_id")
-        .withColumn("_before", F.row_number().over(by_rank) - 1)
-        .groupBy("file_id")
-        .agg(F.count_if(F.col("rank") == F.col("_before")).alias("rank"))
+        .select("file_id", (F.col("rank") - F.row_number().over(by_rank) + 1).alias("lacking"), *no_copy)
     )
+    in_order = Window.partitionBy("file_id").orderBy("lacking", F.col("copy").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
     offered = materialize(
-        copies.join(skipped, "file_id", "left")
-        .withColumn("rank", F.coalesce("rank", F.lit(0)))
+        copies.select("file_id", (F.row_number().over(by_copy) - 1).cast("long").alias("lacking"), "copy", "size_needed")
+        .unionByName(passed)
+        .withColumn("rank", F.col("lacking") + F.count_if(F.col("copy").isNull()).over(in_order))
+        .filter("copy IS NOT NULL")
         .join(ranks, "rank")
         .filter("size_needed <= free_space"),
         "offered_disks",
     )
-    in_turn = _numbered(offered.dropDuplicates(["file_id"]), ["disk_id", "size_needed", "copy"], "seq")
+    in_turn = _numbered(offered, ["disk_id", "size_needed", "copy"], "seq")
     taken = freed_before(in_turn.withColumn("before", F.col("size_needed")), ["before"]).filter("before + size_needed <= free_space")
     return taken, offered.select(*copies.columns)
 

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 
+from diskledger.operators import allocation
 from diskledger.operators.allocation import find_disks, find_other_disks
 from diskledger.plans import writes
 from diskledger.sources.catalog import new_location, read_catalog, read_log, table_path
@@ -88,6 +89,20 @@ def test_copies_move_to_disks_without_their_file(spark, free):
     check_moves([(r.file_id, r.new_disk_id) for r in out], held, sizes, dict(enumerate(free)))
 
 
+def test_all_copies_of_a_file_find_disks_together(spark, monkeypatch):
+    offers, offer = [], allocation._to_emptiest
+    monkeypatch.setattr(allocation, "_to_emptiest", lambda *a: offers.append(1) or offer(*a))
+    free = {d: 1000 if d else 1_000_000 for d in range(30)}
+    held = [(0, 0), (0, 3), (1, 7)]
+    leaving = [(f, 100 + d, 5) for f in range(3) for d in range(20)]
+    copies = spark.createDataFrame(leaving, "file_id long, disk_id long, size_needed long")
+    disks = spark.createDataFrame(list(free.items()), "disk_id long, free_space long")
+    out = find_other_disks(copies, disks, spark.createDataFrame(held, "file_id long, disk_id long")).collect()
+    assert len(out) == len(leaving) and all(r.new_disk_id is not None for r in out)
+    check_moves([(r.file_id, r.new_disk_id) for r in out], held, {f: 5 for f in range(3)}, free)
+    assert len(offers) == 1
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_retired_disks_leave_their_files_to_others(spark, name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
