@@ -212,3 +212,14 @@ def test_close_files_in_blocks_equal_brute_force(spark, monkeypatch, first_block
         want |= {(f, rank, g) for rank, g in enumerate(close[:10], 1)}
     got = closeness.close_files(files, links).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_close_files_of_few_disks_read_no_candidates_one_by_one(spark, monkeypatch):
+    """Files on five crowded disks, so many that checking each against the others would not end at scale."""
+    probed, search = [], closeness._shared_until_ten
+    monkeypatch.setattr(closeness, "_shared_until_ten", lambda probes, *rest: probed.append(probes.count()) or search(probes, *rest))
+    files = spark.range(1, 201).select(F.col("id").alias("file_id"))
+    links = files.crossJoin(spark.range(1, 6).select(F.col("id").alias("disk_id")))
+    got = {tuple(r) for r in closeness.close_files(files, links).collect()}
+    assert got == {(f, rank, g) for f in range(1, 201) for rank, g in enumerate([g for g in range(1, 12) if g != f][:10], 1)}
+    assert probed == [0]
