@@ -204,6 +204,9 @@ def type_summary(c: Catalog) -> DataFrame:
     )
 
 
+PAIRS_OF_A_TASK = 2_000_000
+
+
 def disk_pair_overlap(c: Catalog) -> DataFrame:
     """disk_a < disk_b, shared_files: disk pairs holding common files.
 
@@ -212,9 +215,13 @@ def disk_pair_overlap(c: Catalog) -> DataFrame:
     support; a file on k disks contributes k*(k-1)/2 partial counts, combined
     map-side before the shuffle by pair.
     """
+    # A file's few links become many pairs, so the tasks are as many as the pairs need.
+    held = c.file_placements.groupBy("file_id").agg(F.count(F.lit(1)).alias("disks"))
+    pairs = held.agg(F.sum(F.col("disks").cast("double") * (F.col("disks") - 1) / 2)).first()[0] or 0
+    tasks = max(int(c.file_placements.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(pairs / PAIRS_OF_A_TASK) + 1)
     # A repeated link counts once. Deduplicating after a shuffle by file_id
     # leaves the links partitioned as the self-join needs them.
-    links = c.file_placements.select("file_id", "disk_id").repartition("file_id").dropDuplicates()
+    links = c.file_placements.select("file_id", "disk_id").repartition(tasks, "file_id").dropDuplicates()
     a = links.select("file_id", F.col("disk_id").alias("disk_a"))
     b = links.select("file_id", F.col("disk_id").alias("disk_b"))
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -11,9 +12,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from diskledger.operators import closeness, ingest
+from diskledger.operators import analytics, closeness, ingest
 from diskledger.plans import reads, writes
-from diskledger.sources.catalog import new_location
+from diskledger.sources.catalog import empty_catalog, new_location
 from tests.sequential_model import Model
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
@@ -223,3 +224,11 @@ def test_close_files_of_few_disks_read_no_candidates_one_by_one(spark, monkeypat
     got = {tuple(r) for r in closeness.close_files(files, links).collect()}
     assert got == {(f, rank, g) for f in range(1, 201) for rank, g in enumerate([g for g in range(1, 12) if g != f][:10], 1)}
     assert probed == [0]
+
+
+def test_pair_overlap_has_tasks_for_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(analytics, "PAIRS_OF_A_TASK", 100)
+    links = spark.range(20).select(F.col("id").alias("file_id")).crossJoin(spark.range(15).select(F.col("id").alias("disk_id")))
+    found = analytics.disk_pair_overlap(empty_catalog(spark).with_tables(file_placements=links))
+    assert re.search(r"hashpartitioning\(file_id#\d+L?, 22\)", found._jdf.queryExecution().toString())
+    assert {tuple(r) for r in found.collect()} == {(a, b, 20) for b in range(15) for a in range(b)}
