@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from diskledger.operators import attachment, deletes, ingest, placement
-from diskledger.sources.catalog import read_catalog, read_log
+from diskledger.sources.catalog import empty_catalog, read_catalog, read_log
 from tests.sequential_model import Model
 
 CASES = [
@@ -200,3 +200,16 @@ def test_bounds_settle_a_crowded_disk(spark, monkeypatch):
         assert {r.seq: r.status for r in applied.select("seq", "status").collect()} == want
         assert catalog_rows(new) == model.table_rows()
     assert 0 < folded[0] == folded[1] < folded[2] <= len(log)
+
+
+def test_only_crowded_disks_are_settled_by_bounds(spark, monkeypatch):
+    bounded, settle = set(), placement._settled_by_bounds
+    monkeypatch.setattr(placement, "_settled_by_bounds", lambda live: bounded.update(r.disk_id for r in live.collect()) or settle(live))
+    files = spark.createDataFrame([(f, "t", 10) for f in range(1, 14)], "file_id long, file_type string, size_needed long")
+    disks = spark.createDataFrame([(1, "m", 1, 35, 1), (2, "m", 1, 15, 1)], "disk_id long, manufacturing_company string, speed long, free_space long, cost_per_byte long")
+    asked = [(f, 1) for f in range(1, 14)] + [(f, 2) for f in range(1, 4)]
+    log = spark.createDataFrame([(seq, "place", f, d, 10) for seq, (f, d) in enumerate(asked)], "seq long, action string, file_id long, disk_id long, size long")
+    new, applied = placement.apply_placement_log(empty_catalog(spark).with_tables(files=files, disks=disks), log, chunk_rows=12)
+    assert sorted(r.seq for r in applied.filter("status = 'OK'").collect()) == [0, 1, 2, 13]
+    assert {r.disk_id: r.free_space for r in new.disks.collect()} == {1: 5, 2: 5}
+    assert bounded == {1}
