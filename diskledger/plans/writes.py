@@ -291,7 +291,7 @@ def placement_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_disk_space(spark: SparkSession, folder: str) -> DataFrame:
     """How much larger each disk would have to be for the placement log to find room."""
-    return request_reports.missing_disk_space(read_catalog(spark, folder), read_log(spark, folder, "placement_requests"))
+    return request_reports.missing_disk_space(read_catalog(spark, folder), read_log(spark, folder, "placement_requests").drop("requested_at"))
 
 
 def _logs(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:

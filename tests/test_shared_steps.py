@@ -5,7 +5,8 @@ from __future__ import annotations
 import threading
 from types import SimpleNamespace
 
-from diskledger.sources.catalog import write_tables
+from diskledger.operators import placement, request_reports
+from diskledger.sources.catalog import empty_catalog, write_tables
 
 
 def test_tables_are_written_side_by_side(spark, tmp_path):
@@ -14,3 +15,15 @@ def test_tables_are_written_side_by_side(spark, tmp_path):
     table = SimpleNamespace(write=SimpleNamespace(mode=lambda _: SimpleNamespace(parquet=lambda *_, **__: both.wait())))
     paths = write_tables({"files": table, "disks": table}, str(tmp_path))
     assert paths == {t: f"{tmp_path}/{t}.parquet" for t in ("files", "disks")}
+
+
+def test_links_are_looked_up_once_for_missing_space(spark, monkeypatch):
+    """Disk 1 has 15 free and is asked for 3 times 10."""
+    calls, materialize = [], placement.materialize
+    monkeypatch.setattr(placement, "materialize", lambda df, job, **kw: calls.append(job) or materialize(df, job, **kw))
+    files = spark.createDataFrame([(f, "t", 10) for f in (1, 2, 3)], "file_id long, file_type string, size_needed long")
+    disks = spark.createDataFrame([(1, "m", 1, 15, 1)], "disk_id long, manufacturing_company string, speed long, free_space long, cost_per_byte long")
+    log = spark.createDataFrame([(f, "place", f, 1, 10) for f in (1, 2, 3)], "seq long, action string, file_id long, disk_id long, size long")
+    found = request_reports.missing_disk_space(empty_catalog(spark).with_tables(files=files, disks=disks), log)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 15)]
+    assert calls.count("placement-links") == 1
