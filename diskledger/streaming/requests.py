@@ -133,7 +133,7 @@ def stream_placement_requests(
         f"{out}/landing", f"{out}/checkpoint", max_files,
     )
     c = read_catalog(spark, folder)
-    new, applied = placement.apply_placement_log(c, landed(spark, f"{out}/landing", "placement_requests"))
+    new, applied = placement.apply_placement_log(c, landed(spark, f"{out}/landing", "placement_requests").drop("requested_at"))
     result = f"{out}/result-{_run_id(spark)}"
     write_tables(
         {
