@@ -162,7 +162,7 @@ def placement_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per disk changed by the placement log: free and occupied space before and
     after, and the drift caused by declared sizes that differ from stored ones."""
     c = read_catalog(spark, folder)
-    new, applied = placement.apply_placement_log(c, read_log(spark, folder, "placement_requests"))
+    new, applied = placement.apply_placement_log(c, read_log(spark, folder, "placement_requests").drop("requested_at"))
     changed = applied.filter("effective").select("disk_id").distinct()
     sizes = c.files.select("file_id", "size_needed")
 
