@@ -92,7 +92,7 @@ def run_write(spark: SparkSession, folder: str, name: str, target: str | None =
     """Apply write ``name`` to the catalog in ``folder``; persist tables and outcomes."""
     log, op, columns, changed = WRITES[name]
     c = read_catalog(spark, folder)
-    new, applied = op(c, read_log(spark, folder, log))
+    new, applied = op(c, read_log(spark, folder, log).drop("requested_at"))
     out = target or new_location(spark, name)
     tables = {t: new.table(t) for t in changed}
     tables["outcomes"] = applied.selectExpr(*columns)
@@ -146,7 +146,7 @@ def status_summary(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for name in SUMMARISED:
         log, op, _, _ = WRITES[name]
-        _, applied = op(c, read_log(spark, folder, log))
+        _, applied = op(c, read_log(spark, folder, log).drop("requested_at"))
         parts.append(
             applied.groupBy("status").agg(F.count(F.lit(1)).alias("requests")).select(
                 F.lit(name).alias("operation"), "status", F.col("requests").cast("bigint")
@@ -285,7 +285,7 @@ def disk_fill_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def placement_history(spark: SparkSession, folder: str) -> DataFrame:
     """When each file came to each disk and when it left, by the placement log."""
     c = read_catalog(spark, folder)
-    _, applied = placement.apply_placement_log(c, read_log(spark, folder, "placement_requests"))
+    _, applied = placement.apply_placement_log(c, read_log(spark, folder, "placement_requests").drop("requested_at"))
     return request_reports.placement_history(c, applied)
 
 
