@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -151,39 +152,51 @@ def _spans(text: str, chances: np.ndarray) -> list[dict]:
 
 def _telling_features(docs: list[np.ndarray], toxic: np.ndarray, least: int, ratio: float = 20) -> np.ndarray:
     """Features that together account for the toxic documents, each ``ratio`` times as frequent there."""
-    owner = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-    feature = np.concatenate(docs)
-    clean = np.bincount(feature[~toxic[owner]], minlength=_SIZE) / max(1, (~toxic).sum())
-    left, chosen = toxic.copy(), []
-    while True:
-        here = np.bincount(feature[left[owner]], minlength=_SIZE)
-        usable = (here >= least) & (here / max(1, toxic.sum()) >= ratio * clean)
-        if not usable.any():
-            return np.array(chosen, int)
-        best = int(np.argmax(np.where(usable, here, 0)))
+    here, clean = np.zeros(_SIZE), np.zeros(_SIZE)
+    for doc, bad in zip(docs, toxic):
+        (here if bad else clean)[doc] += 1
+    clean /= max(1, (~toxic).sum())
+
+    def usable(here: np.ndarray) -> np.ndarray:
+        return (here >= least) & (here / max(1, toxic.sum()) >= ratio * clean)
+
+    # Counts only fall from here on, so that no other feature becomes usable.
+    told = usable(here)
+    left = [doc[told[doc]] for doc, bad in zip(docs, toxic) if bad]
+    chosen = []
+    while told.any():
+        best = int(np.argmax(np.where(told, here, 0)))
         chosen.append(best)
-        left[owner[feature == best]] = False
+        left = [doc for doc in left if best not in doc]
+        here = np.bincount(np.concatenate([np.zeros(0, int), *left]), minlength=_SIZE)
+        told = usable(here)
+    return np.array(chosen, int)
 
 
 def train_on(texts: list[str], toxic: np.ndarray, seed: int = 7, steps: int = 40, window: int = 120) -> ToxicityModel:
     """Fit a model to labelled texts that fit into memory. Without any, the model finds every text clean."""
     if not texts:
         return ToxicityModel(np.full(_SIZE, -1, np.float32), np.zeros((2, 2)), np.array([0.0, 0.0, -5.0]))
-    features_of = _Lookup(_features)
-    words = [_WORD.findall(t) for t in texts]
-    seen = [np.unique(np.array([features_of[w] for w in set(d)], int).reshape(-1)) for d in words]
+    # Every text is kept as the numbers of its words, each distinct word only once.
+    numbers: defaultdict[str, int] = defaultdict(lambda: len(numbers))
+    words = [np.fromiter(map(numbers.__getitem__, _WORD.findall(t)), np.int32) for t in texts]
+    vocabulary = list(numbers)
+    numbers.clear()
+    features = np.fromiter(chain.from_iterable(map(_features, vocabulary)), np.int32).reshape(-1, 1 + len(_BEGINNINGS))
+    seen = [np.unique(features[np.unique(d)]) for d in words]
     told = np.zeros(_SIZE, bool)
     if toxic.any() and not toxic.all():
         told[_telling_features(seen, toxic, least=max(4, int(toxic.sum() * 0.006)))] = True
+    del seen
 
     rng = np.random.default_rng(seed)
     parts, labels = [], []
     for doc, bad in zip(words, toxic):
         at = int(rng.integers(0, max(1, len(doc) - window + 1)))
-        part = np.array([features_of[w] for w in doc[at : at + window]], int).reshape(-1, 1 + len(_BEGINNINGS))
+        part = features[doc[at : at + window]]
         parts.append(part)
         labels.append(told[part].any(axis=1) & bad)
-    x, y = np.concatenate(parts), np.concatenate(labels).astype(float)
+    x, y = np.concatenate(parts).astype(int), np.concatenate(labels).astype(float)
     first = _starts([len(p) for p in parts])
     inner = np.flatnonzero(~first)
     weights, links = np.zeros(_SIZE), np.zeros((2, 2))
@@ -207,8 +220,11 @@ def train_on(texts: list[str], toxic: np.ndarray, seed: int = 7, steps: int = 40
 
     # The document score: a logistic curve over the expected number of toxic words.
     model = ToxicityModel(weights.astype(np.float32), links, np.zeros(3))
-    push_of, counts = model.push(), [len(d) for d in words]
-    chances = model._word_chances(counts, np.fromiter(map(push_of.__getitem__, chain.from_iterable(words)), float, sum(counts)))
+    counts = [len(d) for d in words]
+    push = np.fromiter(map(model.push().make, vocabulary), float, len(vocabulary))
+    # Texts don't affect each other, so a few at a time will do.
+    some = [words[i : i + 100] for i in range(0, len(words), 100)]
+    chances = np.concatenate([model._word_chances([len(d) for d in part], push[np.concatenate(part)]) for part in some])
     expected = np.diff(np.concatenate(([0.0], np.cumsum(chances)))[np.cumsum([0, *counts])])
     level, curve = _levels(expected, np.array(counts)), model.curve
     for _ in range(50):

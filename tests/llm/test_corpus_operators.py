@@ -329,3 +329,15 @@ def test_a_very_long_page_is_labelled_in_bounded_memory():
     assert peak < 5 * pages[0].nbytes + 50_000_000
     for page, chances in zip(pages[1:20], together[1:20]):
         assert np.allclose(labeller._run(*page_text._padded([page])[::2])[0][0], chances, atol=1e-5)
+
+
+def test_training_holds_long_texts_in_little_memory():
+    # Made up for the test: two million words, but only 500 different ones.
+    rng = np.random.default_rng(1)
+    words = np.array([f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(500)])
+    texts = [" ".join(rng.choice(words, 5000)) for _ in range(400)]
+    tracemalloc.start()
+    toxicity.train_on(texts, np.arange(400) % 2 == 0, steps=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120e6
