@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from diskledger.operators.checks import row_faults
@@ -53,13 +53,28 @@ def copied_catalog(spark: SparkSession, copy: str) -> Catalog:
     return Catalog(**{t: _read(spark, t, [r for r in ranges if r["table_name"] == t]) for t in CATALOG_TABLES})
 
 
-def _write(rows: DataFrame, table: str, key_range: Column, folder: str) -> tuple[dict[int, int], dict[str, int]]:
+def _taken_over(stored: DataFrame, changes: DataFrame, table: str, width: int) -> DataFrame:
+    """The rows of ``stored`` after ``changes``, with their ``key_range``.
+
+    Both meet by range, which is also how they are written, so each row is shuffled once. A
+    task holds whole ranges, in the order of their keys.
+    """
+    keys, names = CATALOG_KEYS[table], CATALOG_SCHEMAS[table].fieldNames()
+    rows = stored.withColumn("change", F.lit(None).cast("string")).unionByName(changes.select(*names, "change"))
+    return (
+        rows.withColumn("key_range", F.expr(f"{keys[0]} DIV {width}"))
+        .repartition("key_range")
+        .withColumn("_changes", F.count("change").over(Window.partitionBy("key_range", *keys)))
+        .filter("change != 'removed' OR _changes = 0")
+        .select(*names, "key_range")
+    )
+
+
+def _write(rows: DataFrame, table: str, folder: str) -> tuple[dict[int, int], dict[str, int]]:
     """Write ``rows`` by ranges; returns the rows in each range and the faults found on the way."""
     found = Observation()
     counts = [F.count_if(fault).alias(name) for name, fault in row_faults(table).items()]
-    # Rebalancing gives a range few files, and splits one that is too large for a task.
-    ranged = rows.withColumn("key_range", key_range).hint("rebalance", "key_range")
-    ranged.observe(found, *counts).write.partitionBy("key_range").parquet(folder)
+    rows.observe(found, *counts).write.partitionBy("key_range").parquet(folder, compression="zstd")
     written = rows.sparkSession.read.schema("key_range long").parquet(folder).groupBy("key_range").count()
     return {r["key_range"]: r["count"] for r in written.collect()}, found.get
 
@@ -80,15 +95,12 @@ def take_over(spark: SparkSession, copy: str, changes: dict[str, DataFrame], wid
         own = {r["key_range"]: r for r in before if r["table_name"] == table}
         written, faults = {}, {}
         if table in changes:
-            keys, names = CATALOG_KEYS[table], CATALOG_SCHEMAS[table].fieldNames()
-            key_range = F.expr(f"{keys[0]} DIV {width}")
+            key_range = F.expr(f"{CATALOG_KEYS[table][0]} DIV {width}")
             touched = {r[0] for r in changes[table].select(key_range).distinct().collect()}
             if touched:
                 stored = _read(spark, table, [r for k, r in own.items() if k in touched])
-                new = changes[table].filter("change != 'removed'").select(*names)
-                rows = stored.join(changes[table].select(*keys), keys, "left_anti").select(*names).unionByName(new)
                 folder = f"{copy}/{table}/{uuid.uuid4().hex}"
-                written, faults = _write(rows, table, key_range, folder)
+                written, faults = _write(_taken_over(stored, changes[table], table, width), table, folder)
                 own = {k: r for k, r in own.items() if k not in touched}
         kept = [(k, r["path"], r["row_count"]) for k, r in own.items()]
         ranges = kept + [(k, f"{folder}/key_range={k}", n) for k, n in written.items()]

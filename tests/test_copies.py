@@ -51,6 +51,12 @@ def test_only_ranges_with_changed_keys_are_rewritten(spark):
     assert rows(copies.copied_catalog(spark, copy).files) == rows(two)
 
 
+def test_rows_are_shuffled_once_on_their_way_into_a_copy(spark, capsys):
+    one = files(spark, range(1, 1000))
+    copies._taken_over(one, table_changes(one.limit(0), one, ["file_id"]).localCheckpoint(), "files", 100).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
 def test_a_copy_equals_the_catalog_after_the_night(spark, sf001, monkeypatch):
     copy, kept = new_location(spark, "test_copies"), []
     run = copies.run_nightly
