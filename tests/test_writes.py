@@ -213,3 +213,17 @@ def test_only_crowded_disks_are_settled_by_bounds(spark, monkeypatch):
     assert sorted(r.seq for r in applied.filter("status = 'OK'").collect()) == [0, 1, 2, 13]
     assert {r.disk_id: r.free_space for r in new.disks.collect()} == {1: 5, 2: 5}
     assert bounded == {1}
+
+
+def test_placements_are_only_looked_up_for_deletes_without_a_size(spark, monkeypatch):
+    from diskledger.sources.schemas import CATALOG_SCHEMAS
+
+    tables = {"disks": [(1, "c", 1, 9, 1)], "files": [(i, "a", 5) for i in (1, 2, 3)], "file_placements": [(1, 1), (2, 1)]}
+    c = empty_catalog(spark).with_tables(**{t: spark.createDataFrame(r, CATALOG_SCHEMAS[t]) for t, r in tables.items()})
+    requests = [(1, "file", 1, 5), (2, "file", 2, None), (3, "file", 3, -1), (4, "file", 2, 4), (5, "file", 2, None)]
+    written, materialize = {}, deletes.materialize
+    monkeypatch.setattr(deletes, "materialize", lambda df, job: written.setdefault(job, materialize(df, job)))
+    new, applied = deletes.apply_delete_log(c, spark.createDataFrame(requests, "seq long, entity string, entity_id long, size long"))
+    assert {r.seq: r.status for r in applied.collect()} == {1: "OK", 2: "BAD_PARAMS", 3: "OK", 4: "OK", 5: "OK"}
+    assert new.files.count() == new.file_placements.count() == 0 and new.disks.first().free_space == 18
+    assert {r.file_id for r in written["delete-unsized"].collect()} == {2, 3}
